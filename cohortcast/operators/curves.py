@@ -89,6 +89,33 @@ def checkpoint_values(
     return df.filter(F.col("install_date") < F.lit(as_of)).groupBy(*keys).agg(*aggs)
 
 
+def checkpoint_sums(
+    df: DataFrame,
+    group_keys: Sequence[str],
+    value: str,
+    days: Sequence[int],
+    horizon: int,
+    as_of: dt.date,
+) -> DataFrame:
+    """Per group, the sum over its daily cohorts of the cumulative value at each age.
+
+    S(a) = sum of ``value`` over rows with 0 <= day <= a of cohorts that have
+    reached age a (a <= min(horizon, as_of - install_date - 1)); a cohort
+    that has not reached a adds 0, and so does a group with no rows there.
+    Each row's cohort age limit depends only on its install date, so this is
+    a single aggregation by ``group_keys``.  Columns are ``day_N``.
+    """
+    last = _last_age(as_of, horizon)
+    v = F.coalesce(F.col(value), F.lit(0.0))
+    aggs = [
+        F.coalesce(
+            F.sum(F.when((F.col("day") >= 0) & (F.col("day") <= d) & (F.lit(d) <= last), v)), F.lit(0.0)
+        ).alias(f"day_{d}")
+        for d in days
+    ]
+    return df.filter(F.col("install_date") < F.lit(as_of)).groupBy(*group_keys).agg(*aggs)
+
+
 def curve_pivot(
     curve: DataFrame, keys: Sequence[str], days: Sequence[int], value: str = "revenue_cumulative",
     strict: bool = True,

@@ -39,18 +39,23 @@ def _by_age(keys: Sequence[str]):
     return Window.partitionBy(*keys).orderBy("day")
 
 
+def _increment(value: str, keys: Sequence[str]):
+    prev = F.lag(value).over(_by_age(keys))
+    diff = F.col(value) - prev
+    level = F.greatest(F.abs(F.col(value)), F.abs(prev))
+    return F.when(diff > level * F.lit(FLAT_TOLERANCE), diff)
+
+
+def _with_increment(curve: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return curve.select(*keys, "day", value, _increment(value, keys).alias("increment"))
+
+
 def curve_increments(curve: DataFrame, keys: Sequence[str], value: str = "revenue_cumulative") -> DataFrame:
     """Positive day-over-day increments, ages 1 onward; flat or falling days are NULL.
 
     Flat means not above :data:`FLAT_TOLERANCE` times the curve level.
     """
-    prev = F.lag(value).over(_by_age(keys))
-    diff = F.col(value) - prev
-    level = F.greatest(F.abs(F.col(value)), F.abs(prev))
-    return (
-        curve.select(*keys, "day", F.when(diff > level * F.lit(FLAT_TOLERANCE), diff).alias("increment"))
-        .filter(F.col("day") >= 1)
-    )
+    return curve.select(*keys, "day", _increment(value, keys).alias("increment")).filter(F.col("day") >= 1)
 
 
 def decay_ratios(increments: DataFrame, keys: Sequence[str], decay_start: int) -> DataFrame:
@@ -76,22 +81,21 @@ def decay_rate(ratios: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -
     return grouped.agg(F.avg("curve_mean").alias("decay_rate"), F.count(F.lit(1)).alias("curves"))
 
 
-def curve_completion(
-    curve: DataFrame, increments: DataFrame, rate: DataFrame, keys: Sequence[str], value: str = "revenue_cumulative"
-) -> DataFrame:
+def curve_completion(curve: DataFrame, rate: DataFrame, keys: Sequence[str], value: str = "revenue_cumulative") -> DataFrame:
     """Extend curves by geometric decay from each curve's last observed increment.
 
     ``rate`` is :func:`decay_rate` grouped by a non-empty subset of ``keys``
     (the app for one rate per app, or segment columns); curves without a
     rate get NULL filled terms.  The rate frame has one row per group, a
-    handful of rows, so it is broadcast.
+    handful of rows, so it is broadcast.  Increments are recomputed inside
+    the same window pass, so the curve is read once and never self-joined.
     """
     keys = list(keys)
     rate_keys = [c for c in rate.columns if c in keys]
     if not rate_keys:
         raise ValueError("rate must be keyed by at least one of the curve keys")
     r = F.broadcast(rate.select(*rate_keys, "decay_rate"))
-    base = curve.join(increments.select(*keys, "day", "increment"), [*keys, "day"], "left")
+    base = _with_increment(curve, keys, value)
     base = base.join(r, rate_keys, "left")
     run = _by_age(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_inc = F.last("increment", ignorenulls=True).over(run)

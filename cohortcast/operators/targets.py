@@ -25,16 +25,13 @@ def mature_targets(sized_revenue: DataFrame, cfg: RunConfig) -> DataFrame:
     """Weekly G(d) = S(H) / S(d) for mature apps, cohorts with a known tier only.
 
     S(a) sums the daily cohorts' cumulative revenue at age a.  This reads the
-    cumulative values at the checkpoints straight from the sparse daily rows
-    (:func:`curves.checkpoint_values`) instead of building 271 dense rows per
-    cohort; the result equals the dense route.
+    group sums at the checkpoints straight from the sparse daily rows in one
+    aggregation (:func:`curves.checkpoint_sums`) instead of building 271
+    dense rows per cohort; the result equals the dense route.
     """
     days = list(cfg.target_days)
-    per_cohort = curves.checkpoint_values(
-        sized_revenue.filter(F.col("tier").isNotNull()), DAILY_COHORT, "revenue_on_day", days, cfg.horizon, cfg.as_of
-    )
-    sums = per_cohort.groupBy(*MATURE_GROUP).agg(
-        *[F.coalesce(F.sum(f"day_{d}"), F.lit(0.0)).alias(f"day_{d}") for d in days]
+    sums = curves.checkpoint_sums(
+        sized_revenue.filter(F.col("tier").isNotNull()), MATURE_GROUP, "revenue_on_day", days, cfg.horizon, cfg.as_of
     )
     return curves.growth_from_wide(sums, MATURE_GROUP, cfg.checkpoints, cfg.horizon)
 
@@ -91,26 +88,23 @@ def young_weekly_rollup(sized_recent: DataFrame, cfg: RunConfig, weeks: tuple |
     return curves.curve_rollup(young_daily_curves(src, cfg), YOUNG_CURVE, cfg.horizon)
 
 
-def calibration_curves(sized_recent: DataFrame, cfg: RunConfig) -> DataFrame:
-    return young_weekly_rollup(sized_recent, cfg, weeks=cfg.calibration_window)
-
-
 class YoungFit:
-    """Intermediate frames of the young-app fit, built once and shared."""
+    """Intermediate frames of the young-app fit, built once and shared.
+
+    The calibration weeks are selected before any curve is built.  ``keep``
+    is applied to the calibration curves, which every later step reads.
+    """
 
     def __init__(self, sized_recent: DataFrame, cfg: RunConfig, curve_keys: Sequence[str] = YOUNG_CURVE,
-                 rate_by: Sequence[str] = ("app_name",)):
+                 rate_by: Sequence[str] = ("app_name",), keep=lambda df: df):
         self.cfg = cfg
         keys = list(curve_keys)
-        if keys == YOUNG_CURVE:
-            self.curves = calibration_curves(sized_recent, cfg)
-        else:
-            src = sized_recent.filter(in_range("install_week", *cfg.calibration_window))
-            self.curves = curves.curve_rollup(young_daily_curves(src, cfg), keys, cfg.horizon)
+        src = sized_recent.filter(in_range("install_week", *cfg.calibration_window))
+        self.curves = keep(curves.curve_rollup(young_daily_curves(src, cfg), keys, cfg.horizon))
         self.increments = decay.curve_increments(self.curves, keys)
         self.ratios = decay.decay_ratios(self.increments, keys, cfg.decay_start)
         self.rate = decay.decay_rate(self.ratios, keys, by=list(rate_by))
-        self.completed = decay.curve_completion(self.curves, self.increments, self.rate, keys)
+        self.completed = decay.curve_completion(self.curves, self.rate, keys)
         self.multipliers = curves.growth_multipliers(self.completed, keys, cfg.checkpoints, cfg.horizon)
 
     def global_rate(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortcast.config import DEFAULT, RunConfig
 from cohortcast.operators import extract, forecast, targets
+from cohortcast.session import materialize
 from cohortcast.sources import Sources, load_sources
 
 
@@ -15,12 +16,16 @@ class ForecastJob:
     """Every intermediate of one run; each attribute is a lazy DataFrame.
 
     Attributes share sub-plans, so one action over a late attribute reads
-    each source once and Spark reuses the common exchanges.
+    each source once and Spark reuses the common exchanges.  The small
+    intermediates that several steps read (mature targets, the calibration
+    curves, all targets) are checkpointed on first use, which computes them
+    once and cuts the lineage of everything built on them.
     """
 
-    def __init__(self, sources: Sources, cfg: RunConfig = DEFAULT):
+    def __init__(self, sources: Sources, cfg: RunConfig = DEFAULT, checkpoint_intermediates: bool = True):
         self.src = sources
         self.cfg = cfg.validate()
+        self._keep = materialize if checkpoint_intermediates else (lambda df: df)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> "ForecastJob":
@@ -52,7 +57,7 @@ class ForecastJob:
     # targets -------------------------------------------------------------
     @cached_property
     def mature_targets(self) -> DataFrame:
-        return targets.mature_targets(self.sized_mature, self.cfg)
+        return self._keep(targets.mature_targets(self.sized_mature, self.cfg))
 
     @cached_property
     def anchors(self) -> DataFrame:
@@ -68,7 +73,7 @@ class ForecastJob:
 
     @cached_property
     def young(self) -> targets.YoungFit:
-        return targets.YoungFit(self.sized_recent, self.cfg)
+        return targets.YoungFit(self.sized_recent, self.cfg, keep=self._keep)
 
     @cached_property
     def young_level(self) -> DataFrame:
@@ -80,7 +85,7 @@ class ForecastJob:
 
     @cached_property
     def all_targets(self) -> DataFrame:
-        return targets.all_targets(self.mature_targets, self.young_targets)
+        return self._keep(targets.all_targets(self.mature_targets, self.young_targets))
 
     # scoring -------------------------------------------------------------
     @cached_property

@@ -16,11 +16,14 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    conf = spark.sparkContext.getConf()
-    d = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        d = jdir.get() if jdir.isDefined() else None
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get().rstrip("/")
+    d = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        sc.setCheckpointDir(d)
+        return d.rstrip("/")
     if not d:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
@@ -34,3 +37,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of job ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Used for small intermediates (bounded by calendar and dimensions) that
+    several later steps read: they are computed once, and the lineage is
+    cut so a lost executor recomputes from the saved copy.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

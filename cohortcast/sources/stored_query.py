@@ -22,10 +22,9 @@ def load_query_text(name: str) -> str:
     return resources.files("cohortcast.sources").joinpath(name).read_text(encoding="utf-8")
 
 
-def _array(values: Sequence, elem: str) -> Column:
-    if not values:
-        return F.array().cast(f"array<{elem}>")
-    return F.array(*[F.lit(v) for v in values]).cast(f"array<{elem}>")
+def _array(values: Sequence) -> Column:
+    """An array parameter; the stored text casts it to its element type."""
+    return F.array(*[F.lit(v) for v in values])
 
 
 def parameterized_query(spark: SparkSession, text: str, params: Mapping[str, object], tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,9 +37,9 @@ def campaign_checkpoint_query(
 ) -> DataFrame:
     """The stored campaign query for any checkpoint list, app list and run date."""
     params = {
-        "checkpoints": _array(list(cfg.checkpoints if checkpoints is None else checkpoints), "int"),
-        "apps": _array(list(cfg.all_apps if apps is None else apps), "string"),
-        "platforms": _array(list(cfg.platforms), "string"),
+        "checkpoints": _array(list(cfg.checkpoints if checkpoints is None else checkpoints)),
+        "apps": _array(list(cfg.all_apps if apps is None else apps)),
+        "platforms": _array(list(cfg.platforms)),
         "organic_label": cfg.organic_label,
         "as_of": as_of or cfg.as_of,
         "windowed": cfg.campaign_lookback is not None,
