@@ -5,14 +5,13 @@ WITH s AS (
     WHERE tier IS NOT NULL
     GROUP BY install_week, app_name, platform, tier, day
 ), g AS (
-    SELECT DISTINCT install_week, app_name, platform, tier FROM s
-), cp AS (
-    SELECT UNNEST([1, 3, 7, 14, 30, 60, 90, 120, 150, 180]) AS day
+    SELECT DISTINCT install_week, app_name, platform, tier, UNNEST([1, 3, 7, 14, 30, 60, 90, 120, 150, 180]) AS day
+    FROM s
 )
-SELECT g.install_week, g.app_name, g.platform, g.tier, CAST(cp.day AS INTEGER) AS day,
+SELECT g.install_week, g.app_name, g.platform, g.tier, CAST(g.day AS INTEGER) AS day,
        COALESCE(h.v, 0) / NULLIF(COALESCE(d.v, 0), 0) AS growth
-FROM g CROSS JOIN cp
+FROM g
 LEFT JOIN s d ON d.install_week = g.install_week AND d.app_name = g.app_name AND d.platform = g.platform
-             AND d.tier = g.tier AND d.day = cp.day
+             AND d.tier = g.tier AND d.day = g.day
 LEFT JOIN s h ON h.install_week = g.install_week AND h.app_name = g.app_name AND h.platform = g.platform
              AND h.tier = g.tier AND h.day = 270

@@ -19,11 +19,10 @@ WITH cohorts AS (
     SELECT install_week, app_name, platform, day, SUM(c) AS v FROM daily
     GROUP BY install_week, app_name, platform, day
 ), groups AS (
-    SELECT DISTINCT install_week, app_name, platform FROM weekly
-), ages AS (
-    SELECT CAST(UNNEST(generate_series(0, 270)) AS INTEGER) AS day
+    SELECT install_week, app_name, platform, CAST(UNNEST(generate_series(0, 270)) AS INTEGER) AS day
+    FROM (SELECT DISTINCT install_week, app_name, platform FROM weekly)
 )
-SELECT g.install_week, g.app_name, g.platform, a.day, COALESCE(w.v, 0) AS revenue_cumulative
-FROM groups g CROSS JOIN ages a
+SELECT g.install_week, g.app_name, g.platform, g.day, COALESCE(w.v, 0) AS revenue_cumulative
+FROM groups g
 LEFT JOIN weekly w ON w.install_week = g.install_week AND w.app_name = g.app_name
-                  AND w.platform = g.platform AND w.day = a.day
+                  AND w.platform = g.platform AND w.day = g.day

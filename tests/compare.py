@@ -20,7 +20,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -33,7 +33,9 @@ def _norm(v):
             pass
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
-    if isinstance(v, dt.datetime) and v.tzinfo is None and v.time() == dt.time(0):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dt.datetime) and v.time() == dt.time(0):
         return v.date()
     return v
 
