@@ -28,8 +28,9 @@ class ForecastJob:
         self._keep = materialize if checkpoint_intermediates else (lambda df: df)
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> "ForecastJob":
-        return cls(load_sources(spark, source_dir), cfg)
+    def from_dir(cls, spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT,
+                 checkpoint_intermediates: bool = True) -> "ForecastJob":
+        return cls(load_sources(spark, source_dir), cfg, checkpoint_intermediates)
 
     # cohorts -------------------------------------------------------------
     @cached_property
