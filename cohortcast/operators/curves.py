@@ -13,7 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.functions import ratio
+from cohortcast.functions.numbers import ratio_sql
+
+
+def _last_age_sql(as_of: dt.date, horizon: int) -> str:
+    return f"least({int(horizon)}, datediff(DATE'{as_of.isoformat()}', install_date) - 1)"
 
 
 def _last_age(as_of: dt.date, horizon: int):
@@ -105,11 +109,11 @@ def checkpoint_sums(
     Each row's cohort age limit depends only on its install date, so this is
     a single aggregation by ``group_keys``.  Columns are ``day_N``.
     """
-    last = _last_age(as_of, horizon)
-    v = F.coalesce(F.col(value), F.lit(0.0))
+    last = _last_age_sql(as_of, horizon)
     aggs = [
-        F.coalesce(
-            F.sum(F.when((F.col("day") >= 0) & (F.col("day") <= d) & (F.lit(d) <= last), v)), F.lit(0.0)
+        F.expr(
+            f"coalesce(sum(CASE WHEN day >= 0 AND day <= {int(d)} AND {int(d)} <= {last} "
+            f"THEN coalesce(`{value}`, 0D) END), 0D)"
         ).alias(f"day_{d}")
         for d in days
     ]
@@ -127,18 +131,20 @@ def curve_pivot(
     """
     cols = []
     for d in days:
-        v = F.max(F.when(F.col("day") == d, F.col(value)))
+        v = f"max(CASE WHEN day = {int(d)} THEN `{value}` END)"
         if strict:
-            n = F.count(F.when(F.col("day") == d, F.lit(1)))
-            v = F.when(n > 1, F.raise_error(F.lit(f"curve_pivot: several rows for day {d} of one key")).cast("double")).otherwise(v)
-        cols.append(v.alias(f"day_{d}"))
+            v = (
+                f"CASE WHEN count(CASE WHEN day = {int(d)} THEN 1 END) > 1 "
+                f"THEN CAST(raise_error('curve_pivot: several rows for day {int(d)} of one key') AS DOUBLE) ELSE {v} END"
+            )
+        cols.append(F.expr(v).alias(f"day_{d}"))
     return curve.filter(F.col("day").isin(list(days))).groupBy(*keys).agg(*cols)
 
 
 def unpivot_days(wide: DataFrame, keys: Sequence[str], days: Sequence[int], out: str = "revenue_cumulative") -> DataFrame:
     """Inverse of :func:`curve_pivot`: ``day_N`` columns back to rows, NULLs kept."""
-    pairs = F.array(*[F.struct(F.lit(d).alias("day"), F.col(f"day_{d}").cast("double").alias(out)) for d in days])
-    return wide.select(*keys, F.inline(pairs))
+    pairs = ", ".join(f"struct({int(d)} AS day, CAST(`day_{d}` AS DOUBLE) AS `{out}`)" for d in days)
+    return wide.select(*keys, F.expr(f"inline(array({pairs}))"))
 
 
 def curve_rollup(curve: DataFrame, keys: Sequence[str], horizon: int, value: str = "revenue_cumulative") -> DataFrame:
@@ -159,10 +165,10 @@ def curve_rollup(curve: DataFrame, keys: Sequence[str], horizon: int, value: str
 
 def growth_from_wide(wide: DataFrame, keys: Sequence[str], checkpoints: Sequence[int], horizon: int) -> DataFrame:
     """Long (keys, day, growth) from ``day_N`` totals: growth = day_H / day_d."""
-    pairs = F.array(
-        *[F.struct(F.lit(d).alias("day"), ratio(f"day_{horizon}", f"day_{d}").alias("growth")) for d in checkpoints]
+    pairs = ", ".join(
+        f"struct({int(d)} AS day, {ratio_sql(f'`day_{horizon}`', f'`day_{d}`')} AS growth)" for d in checkpoints
     )
-    return wide.select(*keys, F.inline(pairs))
+    return wide.select(*keys, F.expr(f"inline(array({pairs}))"))
 
 
 def growth_multipliers(
@@ -175,6 +181,6 @@ def growth_multipliers(
     """
     days = list(checkpoints) + [horizon]
     sums = curve.groupBy(*keys).agg(
-        *[F.coalesce(F.sum(F.when(F.col("day") == d, F.col(value))), F.lit(0.0)).alias(f"day_{d}") for d in days]
+        *[F.expr(f"coalesce(sum(CASE WHEN day = {int(d)} THEN `{value}` END), 0D)").alias(f"day_{d}") for d in days]
     )
     return growth_from_wide(sums, keys, checkpoints, horizon)

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.config import RunConfig
-from cohortcast.functions import align_to_year, ratio, week_start
+from cohortcast.functions import align_to_year, week_start
+from cohortcast.functions.numbers import ratio_sql
 from cohortcast.operators import curves
 
 TARGET_KEY = ["app_name", "platform", "tier"]
@@ -41,7 +42,7 @@ def campaign_curve_pivot(campaign_revenue: DataFrame, cfg: RunConfig) -> DataFra
 def targets_wide(targets: DataFrame, cfg: RunConfig) -> DataFrame:
     """One row per (install_week, app, platform, tier) with ``growth_N_to_H`` columns."""
     return targets.groupBy("install_week", *TARGET_KEY).agg(
-        *[F.max(F.when(F.col("day") == d, F.col("growth"))).alias(f"growth_{d}_to_{cfg.horizon}") for d in cfg.checkpoints]
+        *[F.expr(f"max(CASE WHEN day = {int(d)} THEN growth END)").alias(f"growth_{d}_to_{cfg.horizon}") for d in cfg.checkpoints]
     )
 
 
@@ -59,14 +60,17 @@ def match_targets(pivot: DataFrame, targets: DataFrame, cfg: RunConfig) -> DataF
     return left.join(tw, cond, "inner").drop("_t_week", *[f"_t_{c}" for c in TARGET_KEY])
 
 
+def _latest_sql(checkpoints: Sequence[int]) -> tuple[str, str]:
+    later_first = sorted(checkpoints, reverse=True)
+    day = "CASE " + " ".join(f"WHEN `day_{d}` IS NOT NULL THEN {int(d)}" for d in later_first) + " END"
+    val = "coalesce(" + ", ".join(f"CAST(`day_{d}` AS DOUBLE)" for d in later_first) + ")"
+    return day, val
+
+
 def latest_checkpoint_cols(checkpoints: Sequence[int]) -> tuple[Column, Column]:
     """(latest_day, latest_actual): greatest checkpoint with a non-NULL ``day_N``."""
-    day = F.lit(None).cast("int")
-    val = F.lit(None).cast("double")
-    for d in checkpoints:  # later checkpoints override earlier ones
-        day = F.when(F.col(f"day_{d}").isNotNull(), F.lit(d)).otherwise(day)
-        val = F.when(F.col(f"day_{d}").isNotNull(), F.col(f"day_{d}")).otherwise(val)
-    return day, val
+    day, val = _latest_sql(checkpoints)
+    return F.expr(day).cast("int"), F.expr(val)
 
 
 def latest_checkpoint(pivot: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -74,13 +78,6 @@ def latest_checkpoint(pivot: DataFrame, cfg: RunConfig) -> DataFrame:
     return pivot.select(*cfg.campaign_keys, day.alias("latest_day"), val.alias("latest_actual"))
 
 
-def _growth_at(day_col: Column, cfg: RunConfig) -> Column:
-    g = F.lit(None).cast("double")
-    for d in cfg.checkpoints:
-        g = F.when(day_col == d, F.col(f"growth_{d}_to_{cfg.horizon}")).otherwise(g)
-    return g
-
-
 def score(matched: DataFrame, cfg: RunConfig) -> DataFrame:
     """Adds predictions and break-even targets for every checkpoint and the horizon.
 
@@ -90,23 +87,23 @@ def score(matched: DataFrame, cfg: RunConfig) -> DataFrame:
     when cost > 0 (else NULL), and cost itself at H.
     """
     h = cfg.horizon
-    m, a_m = latest_checkpoint_cols(cfg.checkpoints)
-    df = matched.withColumn("_m", m).withColumn("_a_m", a_m)
-    g_m = _growth_at(F.col("_m"), cfg)
-    df = df.withColumn("_g_m", g_m)
+    m, a_m = _latest_sql(cfg.checkpoints)
+    g_m = "CASE _m " + " ".join(f"WHEN {int(d)} THEN `growth_{d}_to_{h}`" for d in cfg.checkpoints) + " END"
+    df = matched.select("*", F.expr(m).alias("_m"), F.expr(a_m).alias("_a_m")).select("*", F.expr(g_m).alias("_g_m"))
     out = []
     for d in cfg.checkpoints:
-        g_d = F.col(f"growth_{d}_to_{h}")
-        pred = F.when(
-            F.lit(d) <= F.col("_m"), F.when(F.col("cost") > 0, F.col(f"day_{d}"))
-        ).otherwise(ratio(F.col("_a_m") * F.col("_g_m"), g_d))
-        out.append(pred.alias(f"day_{d}_predicted_cumulative_revenue"))
-    out.append((F.col("_a_m") * F.col("_g_m")).alias(f"day_{h}_predicted_cumulative_revenue"))
+        g_d = f"`growth_{d}_to_{h}`"
+        pred = (
+            f"CASE WHEN {int(d)} <= _m THEN (CASE WHEN cost > 0 THEN `day_{d}` END) "
+            f"ELSE {ratio_sql('_a_m * _g_m', g_d)} END"
+        )
+        out.append(F.expr(pred).alias(f"day_{d}_predicted_cumulative_revenue"))
+    out.append(F.expr("_a_m * _g_m").alias(f"day_{h}_predicted_cumulative_revenue"))
     for d in cfg.checkpoints:
-        tgt = F.when(F.col("cost") > 0, ratio("cost", f"growth_{d}_to_{h}"))
-        out.append(tgt.alias(f"day_{d}_target_cumulative_revenue"))
+        tgt = f"CASE WHEN cost > 0 THEN {ratio_sql('cost', f'`growth_{d}_to_{h}`')} END"
+        out.append(F.expr(tgt).alias(f"day_{d}_target_cumulative_revenue"))
     out.append(F.col("cost").alias(f"day_{h}_target_cumulative_revenue"))
-    return df.select(*[c for c in matched.columns], *out)
+    return df.select(*matched.columns, *out)
 
 
 def scored_columns(cfg: RunConfig) -> list[str]:
@@ -134,16 +131,13 @@ def forecast_long(scored: DataFrame, cfg: RunConfig) -> DataFrame:
     """
     rows = []
     for d in cfg.target_days:
-        actual = F.col(f"day_{d}") if d in cfg.checkpoints else F.lit(None).cast("double")
+        actual = f"CAST(`day_{d}` AS DOUBLE)" if d in cfg.checkpoints else "CAST(NULL AS DOUBLE)"
         rows.append(
-            F.struct(
-                F.lit(d).alias("day"),
-                actual.cast("double").alias("actual_cumulative_revenue"),
-                F.col(f"day_{d}_predicted_cumulative_revenue").alias("predicted_cumulative_revenue"),
-                F.col(f"day_{d}_target_cumulative_revenue").alias("target_cumulative_revenue"),
-            )
+            f"struct({int(d)} AS day, {actual} AS actual_cumulative_revenue, "
+            f"`day_{d}_predicted_cumulative_revenue` AS predicted_cumulative_revenue, "
+            f"`day_{d}_target_cumulative_revenue` AS target_cumulative_revenue)"
         )
-    return scored.select(*REPORT_KEYS, F.inline(F.array(*rows)))
+    return scored.select(*REPORT_KEYS, F.expr(f"inline(array({', '.join(rows)}))"))
 
 
 def report_rows(scored: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -155,15 +149,14 @@ def report_rows(scored: DataFrame, cfg: RunConfig) -> DataFrame:
 def target_match_long(matched: DataFrame, cfg: RunConfig) -> DataFrame:
     """Matched cohorts in long form: one row per checkpoint with its actual and growth."""
     h = cfg.horizon
-    rows = [
-        F.struct(F.lit(d).alias("day"), F.col(f"day_{d}").alias("actual"), F.col(f"growth_{d}_to_{h}").alias("growth"))
-        for d in cfg.checkpoints
-    ]
-    return matched.select(*cfg.campaign_keys, "aligned_week", F.inline(F.array(*rows)))
+    rows = ", ".join(
+        f"struct({int(d)} AS day, `day_{d}` AS actual, `growth_{d}_to_{h}` AS growth)" for d in cfg.checkpoints
+    )
+    return matched.select(*cfg.campaign_keys, "aligned_week", F.expr(f"inline(array({rows}))"))
 
 
 def forecast_by_day(scored: DataFrame, cfg: RunConfig, measure: str) -> DataFrame:
     """One of the scored measures (``predicted`` or ``target``) in long form."""
     name = f"{measure}_cumulative_revenue"
-    rows = [F.struct(F.lit(d).alias("day"), F.col(f"day_{d}_{name}").alias(name)) for d in cfg.target_days]
-    return scored.select(*cfg.campaign_keys, F.inline(F.array(*rows)))
+    rows = ", ".join(f"struct({int(d)} AS day, `day_{d}_{name}` AS {name})" for d in cfg.target_days)
+    return scored.select(*cfg.campaign_keys, F.expr(f"inline(array({rows}))"))

@@ -40,11 +40,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once and keep it in the shared checkpoint folder.
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     Used for small intermediates (bounded by calendar and dimensions) that
-    several later steps read: they are computed once, and the lineage is
-    cut so a lost executor recomputes from the saved copy.
+    several later steps read: they are computed once, in one job (a
+    reliable ``checkpoint()`` would run the plan twice), and the lineage is
+    cut, so a lost executor recomputes from the saved copy.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'intermediate')}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

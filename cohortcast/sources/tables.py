@@ -126,12 +126,42 @@ def source_location(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def _fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """Modification time and length of each path, so a changed source is read afresh."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        summary = fs.getContentSummary(hp)
+        out.append((p, fs.getFileStatus(hp).getModificationTime(), summary.getLength(), summary.getFileCount()))
+    return tuple(out)
+
+
+_SCANS: dict[tuple, Sources] = {}
+
+
 def load_sources(
     spark: SparkSession, base_dir: str, fmt: str = "parquet", options: Mapping[str, str] | None = None
 ) -> Sources:
-    """Read the six source tables stored as ``{base_dir}/{name}.{fmt}``."""
+    """Read the six source tables stored as ``{base_dir}/{name}.{fmt}``.
+
+    The declared-schema scans (plans only, no data) are reused for the same
+    session, folder and unchanged files, so repeated jobs skip the footer
+    reads and schema checks.
+    """
+    paths = [source_location(base_dir, name, fmt) for name in schemas.SOURCES]
+    key = None
+    if fmt != "jdbc" and not options:
+        key = (spark.sparkContext.applicationId, id(spark), base_dir, fmt, _fingerprint(spark, paths))
+        if key in _SCANS:
+            return _SCANS[key]
     frames = {
         name: read_source(spark, source_location(base_dir, name, fmt), schema, name=name, fmt=fmt, options=options)
         for name, schema in schemas.SOURCES.items()
     }
-    return Sources(**frames)
+    sources = Sources(**frames)
+    if key is not None:
+        _SCANS[key] = sources
+    return sources
