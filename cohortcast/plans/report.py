@@ -290,3 +290,33 @@ def weekly_network_group_report(spark: SparkSession, source_dir: str, cfg: RunCo
         F.sum("predicted_cumulative_revenue").alias("predicted"),
         F.sum("target_cumulative_revenue").alias("target"),
     )
+
+
+def campaign_type_report(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Report totals per install week, app, campaign type and day."""
+    rep = _job(spark, source_dir, cfg).report
+    return rep.groupBy(
+        week_start("install_date").alias("install_week"), "app_name", "campaign_type", "day"
+    ).agg(
+        F.count(F.lit(1)).alias("cohorts"), F.sum("cost").alias("cost"),
+        F.sum("actual_cumulative_revenue").alias("actual"),
+        F.sum("predicted_cumulative_revenue").alias("predicted"),
+        F.sum("target_cumulative_revenue").alias("target"),
+    )
+
+
+def forecast_accuracy_by_checkpoint(
+    spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT, predicted_at: dt.date = dt.date(2022, 8, 1)
+) -> DataFrame:
+    """How far ahead the forecast can be trusted: backtest errors per app and checkpoint.
+
+    ``comparisons`` counts backtest rows; ``mape`` is the mean absolute
+    percentage error over rows with a non-zero actual; ``mean_error`` is the
+    mean signed error (positive: the forecast ran high).
+    """
+    bt = forecast_backtest(spark, source_dir, cfg, predicted_at)
+    return bt.groupBy("app_name", "day").agg(
+        F.count(F.lit(1)).alias("comparisons"),
+        F.avg("ape").alias("mape"),
+        F.avg("error").alias("mean_error"),
+    )

@@ -64,4 +64,6 @@ JOBS = {
     "whale_concentration": revenue.whale_concentration,
     "daily_app_revenue": revenue.daily_app_revenue,
     "latest_forecast_per_cohort": report.latest_forecast_per_cohort,
+    "campaign_type_report": report.campaign_type_report,
+    "forecast_accuracy_by_checkpoint": report.forecast_accuracy_by_checkpoint,
 }
