@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -136,18 +137,27 @@ def default_backfill_dates() -> list[dt.date]:
 
 def forecast_backfill(
     spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT,
-    run_dates: Sequence[dt.date] | None = None, out_dir: str | None = None,
+    run_dates: Sequence[dt.date] | None = None, out_dir: str | None = None, parallel_runs: int = 3,
 ) -> DataFrame:
     """Rebuild the report for past run dates, each seeing only data known before it.
 
     Each run writes its own ``upload_date`` partition of one report table.
+    Runs are independent, so up to ``parallel_runs`` are submitted at once;
+    dynamic partition overwrite stages every write separately, so concurrent
+    runs never see each other's files, and a failed run raises.
     """
     sources = load_sources(spark, source_dir)
     out_dir = out_dir or run_dir(spark, "backfill")
     report_path = f"{out_dir}/report"
-    for x in run_dates or default_backfill_dates():
+
+    def one(x: dt.date) -> None:
         job = ForecastJob(sources.restricted_to(x), cfg.with_as_of(x))
         sinks.replace_report_partitions(job.report.select(*schemas.REPORT.fieldNames()), report_path, cfg.batch_rows)
+
+    dates = list(run_dates or default_backfill_dates())
+    with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
+        for f in [pool.submit(one, x) for x in dates]:
+            f.result()
     return sinks.read_report(spark, report_path, schemas.REPORT)
 
 
