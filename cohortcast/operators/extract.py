@@ -97,10 +97,13 @@ def sized_cohort_revenue(revenue: DataFrame, sizes: DataFrame, min_installs: int
     """Attach the cohort's paid install count; keep cohorts above ``min_installs``.
 
     A NULL tier matches a NULL tier.  ``sizes`` has one row per cohort, so
-    the join never multiplies rows.
+    the join never multiplies rows.  Its rows are bounded by install dates
+    times the configured apps and platforms times the tiers (a few thousand
+    per year of history), whatever the event volume, so it is broadcast and
+    the revenue side is not shuffled for the join.
     """
-    s = sizes.filter(F.col("installs") > min_installs).select(
-        *[F.col(c).alias(f"_s_{c}") for c in COHORT], "installs"
+    s = F.broadcast(
+        sizes.filter(F.col("installs") > min_installs).select(*[F.col(c).alias(f"_s_{c}") for c in COHORT], "installs")
     )
     cond = None
     for c in COHORT:
