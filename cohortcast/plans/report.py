@@ -99,9 +99,9 @@ def run_forecast(sources: Sources, cfg: RunConfig, out_dir: str, report_path: st
     sinks.write_csv_snapshot(scored, f"{out_dir}/scored_cohorts_csv")
     report = forecast.report_rows(scored, cfg).select(*schemas.REPORT.fieldNames())
     if replace:
-        sinks.replace_report_partitions(report, report_path, cfg.batch_rows)
+        sinks.replace_report_partitions(report, report_path, cfg.batch_rows, upload_dates=[cfg.as_of])
     else:
-        sinks.append_report(report, report_path, cfg.batch_rows)
+        sinks.append_report(report, report_path, cfg.batch_rows, upload_dates=[cfg.as_of])
     return sinks.read_report(spark, report_path, schemas.REPORT, cfg.as_of)
 
 
@@ -152,7 +152,9 @@ def forecast_backfill(
 
     def one(x: dt.date) -> None:
         job = ForecastJob(sources.restricted_to(x), cfg.with_as_of(x))
-        sinks.replace_report_partitions(job.report.select(*schemas.REPORT.fieldNames()), report_path, cfg.batch_rows)
+        sinks.replace_report_partitions(
+            job.report.select(*schemas.REPORT.fieldNames()), report_path, cfg.batch_rows, upload_dates=[x]
+        )
 
     dates = list(run_dates or default_backfill_dates())
     with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:

@@ -6,8 +6,8 @@ Layout under the table folder:
 - ``ledger``        one row per merged load day, with the version that holds it
 
 A merge adds the batch's per-key sums to the latest version, writes the
-result as the next version and only then records the batch's load days in
-the ledger.  Readers take the latest version named in the ledger, so a merge
+result as a new version folder (never over an existing one) and only then
+records the batch's load days in the ledger.  Readers take the latest version named in the ledger, so a merge
 stopped before its ledger entry is invisible, and a load day already in the
 ledger is skipped when replayed: merging is idempotent.  The table is keyed
 by cohort and age, so its size follows the calendar, not the event volume.
@@ -15,6 +15,8 @@ by cohort and age, so its size follows the calendar, not the event volume.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,16 @@ class CohortRevenueTable:
         row = self.ledger().agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
+    def _highest_folder(self) -> int:
+        """Highest version folder present, including ones a stopped merge left unrecorded."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/versions")
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return 0
+        names = [st.getPath().getName() for st in fs.listStatus(p)]
+        return max([int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()] or [0])
+
     def read(self) -> DataFrame:
         v = self._latest_version()
         if v is None:
@@ -62,8 +74,8 @@ class CohortRevenueTable:
         rows = revenue_rows.withColumn("load_day", load_day())
         fresh = rows.join(self.ledger().select("load_day"), "load_day", "left_anti")
         days = fresh.select("load_day").distinct()
-        days_path = f"{self.path}/_pending_days"
-        days.write.mode("overwrite").parquet(days_path)
+        days_path = f"{self.path}/_pending/{uuid.uuid4().hex}"
+        days.write.mode("errorifexists").parquet(days_path)
         pending = self.spark.read.parquet(days_path)
         n = pending.count()
         if n == 0:
@@ -72,7 +84,7 @@ class CohortRevenueTable:
         merged = self.read().unionByName(batch).groupBy(*COHORT_DAY).agg(
             F.sum("revenue").alias("revenue"), F.sum("events").alias("events")
         )
-        v = (self._latest_version() or 0) + 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/versions/v={v}")
+        v = max(self._latest_version() or 0, self._highest_folder()) + 1
+        merged.write.mode("errorifexists").parquet(f"{self.path}/versions/v={v}")
         pending.select("load_day", F.lit(v).cast("long").alias("version")).write.mode("append").parquet(self._ledger)
         return n

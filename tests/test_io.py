@@ -89,11 +89,11 @@ def test_replace_partition_keeps_other_dates_and_survives_a_failed_write(spark,
         F.lit(D(2022, 11, 1)).alias("upload_date"),
     )
     with pytest.raises(Exception):
-        sinks.replace_report_partitions(failing.repartition(4), path, batch_rows=10)
+        sinks.replace_report_partitions(failing.repartition(4), path, batch_rows=10, upload_dates=[D(2022, 11, 1)])
     counts = {r["upload_date"]: r["count"] for r in spark.read.parquet(path).groupBy("upload_date").count().collect()}
     assert counts == {D(2022, 10, 31): 10, D(2022, 11, 1): 5}
-    sinks.replace_report_partitions(b, path)
-    sinks.replace_report_partitions(b, path)
+    sinks.replace_report_partitions(b, path, upload_dates=[D(2022, 11, 1)])
+    sinks.replace_report_partitions(b, path, upload_dates=[D(2022, 11, 1)])
     counts = {r["upload_date"]: r["count"] for r in spark.read.parquet(path).groupBy("upload_date").count().collect()}
     assert counts == {D(2022, 10, 31): 10, D(2022, 11, 1): 5}
 
@@ -103,3 +103,20 @@ def test_rerun_leaves_one_copy(spark, data_root, out_dir):
     again = report.roi_forecast_rerun(spark, f"{data_root}/sf0.01", out_dir=out_dir)
     assert again.count() == once.count()
     assert again.exceptAll(once).count() == 0
+
+
+def test_never_replaces_data_written_elsewhere(spark, tmp_path):
+    foreign = str(tmp_path / "someone_elses")
+    spark.range(3).write.parquet(foreign)
+    with pytest.raises(FileExistsError):
+        sinks.write_table(spark.range(1), foreign)
+    assert spark.read.parquet(foreign).count() == 3
+    report_path = str(tmp_path / "report")
+    spark.range(2).select(F.col("id"), F.lit(D(2022, 11, 1)).alias("upload_date")).write.partitionBy(
+        "upload_date").parquet(report_path)
+    with pytest.raises(FileExistsError):
+        sinks.replace_report_partitions(
+            spark.range(1).select(F.col("id"), F.lit(D(2022, 11, 1)).alias("upload_date")), report_path,
+            upload_dates=[D(2022, 11, 1)],
+        )
+    assert spark.read.parquet(report_path).count() == 2
