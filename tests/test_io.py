@@ -49,6 +49,7 @@ def test_stored_query_binds_values(spark, data_root):
     assert none.count() == 0
     ends = campaign_checkpoint_query(spark, s, checkpoints=[0, 270])
     assert {r["day"] for r in ends.select("day").distinct().collect()} <= {0, 270}
+    # A made-up app name shaped like an injection attempt: it must stay data.
     quoted = campaign_checkpoint_query(spark, s, apps=["o'clock'); DROP TABLE x; --"])
     assert quoted.count() == 0
 
@@ -63,6 +64,7 @@ def test_csv_snapshot_round_trips_exactly_and_replaces(spark, data_root, out_dir
 
 
 def test_append_keeps_every_string_and_batches(spark, out_dir):
+    # Made-up campaign names covering quotes, NULL look-alikes, padding and Unicode.
     names = ["finance", "o'clock", None, "nan", "NULL", " Summer Sale ", "夏のキャンペーン"]
     df = spark.range(25_000).select(
         F.col("id"),
