@@ -36,3 +36,18 @@ def test_revenue_is_aggregated_before_the_install_join(spark, data_root):
     plan = job.mature_revenue._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join Inner")
     assert "Aggregate [install_pk" in plan[join_at:]
+
+
+def test_no_single_partition_step_in_the_report(spark, data_root):
+    """Every window and aggregation of the report is partitioned by a key."""
+    job = ForecastJob.from_dir(spark, f"{data_root}/sf0.001", checkpoint_intermediates=False)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(job.report)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SinglePartition" not in text
+    windows = [ln for ln in text.splitlines() if ln.strip().lstrip("+- :").startswith("Window [")]
+    assert windows
+    for line in windows:
+        assert "], [], [" not in line
