@@ -127,15 +127,18 @@ def source_location(base_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def _fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
-    """Modification time and length of each path, so a changed source is read afresh."""
+    """Top-level modification time and length of each path, so a replaced source is read afresh.
+
+    Only the path itself is stat'ed (no recursive listing), which stays cheap
+    for tables of millions of files.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
     for p in paths:
         hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        summary = fs.getContentSummary(hp)
-        out.append((p, fs.getFileStatus(hp).getModificationTime(), summary.getLength(), summary.getFileCount()))
+        st = hp.getFileSystem(conf).getFileStatus(hp)
+        out.append((p, st.getModificationTime(), st.getLen()))
     return tuple(out)
 
 
