@@ -146,17 +146,20 @@ _SCANS: dict[tuple, Sources] = {}
 
 
 def load_sources(
-    spark: SparkSession, base_dir: str, fmt: str = "parquet", options: Mapping[str, str] | None = None
+    spark: SparkSession, base_dir: str, fmt: str = "parquet", options: Mapping[str, str] | None = None,
+    reuse: bool = True,
 ) -> Sources:
     """Read the six source tables stored as ``{base_dir}/{name}.{fmt}``.
 
-    The declared-schema scans (plans only, no data) are reused for the same
-    session, folder and unchanged files, so repeated jobs skip the footer
-    reads and schema checks.
+    With ``reuse``, the declared-schema scans (plans and their file lists, no
+    data) are reused for the same session and folder while the top-level
+    paths are unchanged, so repeated jobs skip the footer reads and schema
+    checks.  Pass ``reuse=False`` for folders that gain files in place on a
+    store without directory times (object stores).
     """
     paths = [source_location(base_dir, name, fmt) for name in schemas.SOURCES]
     key = None
-    if fmt != "jdbc" and not options:
+    if reuse and fmt != "jdbc" and not options:
         key = (spark.sparkContext.applicationId, id(spark), base_dir, fmt, _fingerprint(spark, paths))
         if key in _SCANS:
             return _SCANS[key]
