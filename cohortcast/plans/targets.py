@@ -112,17 +112,22 @@ def decay_rate_by_segment(spark: SparkSession, source_dir: str, cfg: RunConfig =
 def run_growth_targets(job: ForecastJob, out_dir: str) -> DataFrame:
     """Write the targets and the young-fit diagnostics under ``out_dir``; return the targets read back.
 
-    Snapshots are overwritten on each run.  The targets table is written as
-    Parquet (the copy later steps read) and as a headed CSV.
+    Each snapshot is written as Parquet (the copy later steps read) and as a
+    headed CSV: completed young curves, young multipliers, decay diagnostics
+    and rate, the anchor join and the targets.
     """
     spark = job.src.installs.sparkSession
     y = job.young
-    sinks.write_table(y.completed, f"{out_dir}/completed_young_curves")
-    sinks.write_table(y.multipliers, f"{out_dir}/young_multipliers")
-    sinks.write_table(y.ratios, f"{out_dir}/decay_diagnostics")
-    sinks.write_table(y.global_rate(), f"{out_dir}/decay_rate")
-    sinks.write_table(job.all_targets, f"{out_dir}/targets")
-    sinks.write_csv_snapshot(spark.read.parquet(f"{out_dir}/targets"), f"{out_dir}/targets_csv")
+    for name, df in (
+        ("completed_young_curves", y.completed),
+        ("young_multipliers", y.multipliers),
+        ("decay_diagnostics", y.ratios),
+        ("decay_rate", y.global_rate()),
+        ("anchor_join", job.anchor_join),
+        ("targets", job.all_targets),
+    ):
+        sinks.write_table(df, f"{out_dir}/{name}")
+        sinks.write_csv_snapshot(spark.read.parquet(f"{out_dir}/{name}"), f"{out_dir}/{name}_csv")
     return spark.read.schema(schemas.TARGETS).parquet(f"{out_dir}/targets")
 
 
