@@ -37,12 +37,14 @@ def merge_load_days(table: CohortRevenueTable, user_revenue: DataFrame, paid: Da
 
 def cohort_revenue_upsert(
     spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT, out_dir: str | None = None,
-    days_per_merge: int = 31,
+    days_per_merge: int = 92,
 ) -> DataFrame:
     """Build the cohort-by-age revenue table by merging load days in order.
 
-    The last merge is replayed once more; it finds its days in the ledger
-    and changes nothing.
+    Catching up over the whole history merges ``days_per_merge`` load days
+    at a time (a daily schedule merges one); the ledger records every load
+    day either way.  The last merge is replayed once more; it finds its days
+    in the ledger and changes nothing.
     """
     s = load_sources(spark, source_dir)
     table = CohortRevenueTable(spark, f"{out_dir or run_dir(spark, 'cohort_revenue_table')}/table")
