@@ -4,11 +4,11 @@ A row counts when it lands before midnight UTC at the end of the
 ``accept_days``-th day after its earning date; later rows are dropped and
 counted as dropped.  Counting is decided from each row's own ``loaded_at``,
 so it does not depend on how rows are grouped into micro-batches.  The
-on-time rows feed an event-time aggregation with a watermark of
-``accept_days`` behind the latest earning date seen; Spark finalizes a
-day's state once the watermark passes its end and then evicts it, so the
-state holds only the open days.  Dropped rows are counted per batch by a
-second, stateless query.
+on-time rows feed an event-time aggregation per (earning day, install) with
+a watermark of ``accept_days`` behind the latest earning date seen; Spark
+finalizes a day's state once the watermark passes its end and then evicts
+it, so the state holds only the open days.  Dropped rows are counted per
+batch by a second, stateless query.
 
 Rows must be fed in load order (each trigger sees rows loaded after those
 of earlier triggers), which is how a landing folder fills.
@@ -27,12 +27,11 @@ def _midnight(days_col):
     return F.timestamp_seconds(days_col.cast("long") * F.lit(86_400))
 
 
-def flagged_rows(stream: DataFrame, installs: DataFrame, accept_days: int) -> DataFrame:
-    """Revenue rows with their app, earning-day timestamp and on-time flag."""
-    j = stream.join(installs.select("install_pk", "app_name"), "install_pk")
+def flagged_rows(stream: DataFrame, accept_days: int) -> DataFrame:
+    """Revenue rows with their earning-day timestamp and on-time flag."""
     day = F.unix_date("date")
-    return j.select(
-        "date", "app_name", "revenue",
+    return stream.select(
+        "install_pk", "date", "revenue",
         _midnight(day).alias("event_ts"),
         (F.col("loaded_at") < _midnight(day + F.lit(accept_days + 1))).alias("on_time"),
     )
@@ -42,15 +41,23 @@ def start(
     spark: SparkSession, landing_dir: str, installs: DataFrame, sink_dir: str, checkpoint_dir: str,
     accept_days: int = 3, available_now: bool = True,
 ) -> list[StreamingQuery]:
-    """Start the on-time aggregation and the dropped-row counter."""
-    rows = flagged_rows(revenue_stream(spark, landing_dir), installs, accept_days)
+    """Start the on-time aggregation and the dropped-row counter.
+
+    The on-time rows are aggregated per (earning day, install) under the
+    watermark: partial aggregation collapses a hot install inside each map
+    task before the state shuffle, and the install's app is looked up only
+    when the result is read (:func:`current`), in a batch job.  Dropped rows
+    are counted per batch inside ``foreachBatch``, also as a batch job.
+    """
+    rows = flagged_rows(revenue_stream(spark, landing_dir), accept_days)
     on_time = (
         rows.filter("on_time")
         .withWatermark("event_ts", f"{accept_days} days")
-        .groupBy(F.window("event_ts", "1 day"), "date", "app_name")
+        .groupBy(F.window("event_ts", "1 day"), "date", "install_pk")
         .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("rows"))
-        .select("date", "app_name", "revenue", "rows")
+        .select("date", "install_pk", "revenue", "rows")
     )
+    apps = installs.select("install_pk", "app_name")
     late = rows.filter(~F.col("on_time"))
     q1 = (
         on_time.writeStream.outputMode("update")
@@ -61,7 +68,9 @@ def start(
         late.writeStream.foreachBatch(
             batch_partitions_writer(
                 f"{sink_dir}/dropped",
-                lambda b: b.groupBy("date", "app_name").agg(F.count(F.lit(1)).alias("dropped")),
+                lambda b: b.groupBy("install_pk", "date").agg(F.count(F.lit(1)).alias("n"))
+                .join(apps, "install_pk")
+                .groupBy("date", "app_name").agg(F.sum("n").alias("dropped")),
             )
         ).option("checkpointLocation", f"{checkpoint_dir}/dropped")
     )
@@ -70,15 +79,20 @@ def start(
     return [q1.start(), q2.start()]
 
 
-def current(spark: SparkSession, sink_dir: str) -> DataFrame:
+def current(spark: SparkSession, sink_dir: str, installs: DataFrame) -> DataFrame:
     """Counted revenue and rows, and dropped rows, per (date, app)."""
-    counted = read_partials(spark, f"{sink_dir}/counted", "date DATE, app_name STRING, revenue DOUBLE, rows BIGINT")
-    # Update mode emits each changed day's running total; the latest batch holds the current one.
-    latest = counted.groupBy("date", "app_name").agg(
+    counted = read_partials(
+        spark, f"{sink_dir}/counted", "date DATE, install_pk BIGINT, revenue DOUBLE, rows BIGINT"
+    )
+    # Update mode emits each changed (day, install) running total; the latest batch holds the current one.
+    latest = counted.groupBy("date", "install_pk").agg(
         F.max_by(F.struct("revenue", "rows"), F.col("batch_id")).alias("_v")
-    ).select("date", "app_name", F.col("_v.revenue").alias("revenue"), F.col("_v.rows").alias("rows"))
+    ).select("date", "install_pk", F.col("_v.revenue").alias("revenue"), F.col("_v.rows").alias("rows"))
+    per_app = latest.join(installs.select("install_pk", "app_name"), "install_pk").groupBy("date", "app_name").agg(
+        F.sum("revenue").alias("revenue"), F.sum("rows").alias("rows")
+    )
     dropped = sum_partials(spark, f"{sink_dir}/dropped", ["date", "app_name"], "date DATE, app_name STRING, dropped BIGINT")
-    c = latest.alias("c")
+    c = per_app.alias("c")
     d = dropped.alias("d")
     cond = (F.col("c.date") == F.col("d.date")) & F.col("c.app_name").eqNullSafe(F.col("d.app_name"))
     return c.join(d, cond, "full_outer").select(
