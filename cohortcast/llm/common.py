@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortcast.session import materialize
+from cohortcast import session
 
 __all__ = ["map_batches", "materialize", "read_table", "running_total", "send_package", "word_count", "WORD"]
 
@@ -18,6 +18,18 @@ __all__ = ["map_batches", "materialize", "read_table", "running_total", "send_pa
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, with a new lineage.
+
+    The shuffles behind them are then no longer needed.  Spark deletes their
+    files when the driver collects its garbage, which is asked for here, so
+    that a job of many steps needs disk for one step at a time.
+    """
+    written = session.materialize(rows)
+    rows.sparkSession.sparkContext._jvm.System.gc()
+    return written
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 

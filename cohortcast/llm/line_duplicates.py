@@ -75,13 +75,14 @@ def kept_lines(docs: DataFrame) -> DataFrame:
         lines.select("id", F.size("shingles").alias("n"), ordered.alias("shingles"))
         .select("id", "n", F.posexplode(F.expr("slice(shingles, 1, n - ceil(3 * n / 4) + 1)")).alias("at", "shingle"))
     )
-    firsts = leading.groupBy("shingle").agg(F.min("id").alias("first"), F.min_by(F.struct("n", "at"), "id").alias("_of"), F.count("*").alias("size")).filter("size > 1")
-    shared = materialize(leading.join(firsts, "shingle"))
+    repeated = materialize(leading.groupBy("shingle").count().filter("count > 1"))
+    shared = materialize(leading.join(repeated.withColumnRenamed("count", "size"), "shingle"))
+    firsts = shared.groupBy("shingle").agg(F.min("id").alias("first"), F.min_by(F.struct("n", "at"), "id").alias("_of"))
     reachable = f"{LENGTH_RATIO} and {SHARED.format(shared='least(n - at, m - there)')}"
 
-    nearest = shared.filter("id != first").withColumns({"m": F.col("_of.n"), "there": F.col("_of.at")}).filter(reachable)
+    nearest = shared.join(firsts, "shingle").filter("id != first").withColumns({"m": F.col("_of.n"), "there": F.col("_of.at")}).filter(reachable)
     matched = materialize(_similar(nearest.select("id", F.col("first").alias("other")).distinct(), lines).select("id").distinct())
-    still = shared.filter("size > 2").join(matched, "id", "left_anti").select("shingle", "id", "n", "at", "first")
+    still = shared.filter("size > 2").join(matched, "id", "left_anti").join(firsts, "shingle").select("shingle", "id", "n", "at", "first")
     earlier = shared.select("shingle", F.col("id").alias("other"), F.col("n").alias("m"), F.col("at").alias("there"))
     pairs = still.join(earlier, "shingle").filter(f"other < id and other != first and {reachable}").select("id", "other").distinct()
     also = _similar(materialize(pairs), lines).select("id")
