@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+import time
 from collections.abc import Callable
 from pathlib import Path
 
@@ -22,11 +23,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, with a new lineage.
 
     The shuffles behind them are then no longer needed.  Spark deletes their
-    files when the driver collects its garbage, which is asked for here, so
-    that a job of many steps needs disk for one step at a time.
+    files when the driver finds them unused in two collections of its garbage,
+    which are asked for here, so that a job of many steps needs disk for one
+    step at a time.
     """
     written = session.materialize(rows)
-    rows.sparkSession.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        rows.sparkSession.sparkContext._jvm.System.gc()
+        time.sleep(0.3)
     return written
 
 

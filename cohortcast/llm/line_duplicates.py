@@ -78,6 +78,8 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     repeated = materialize(leading.groupBy("shingle").count().filter("count > 1"))
     shared = materialize(leading.join(repeated.withColumnRenamed("count", "size"), "shingle"))
     firsts = shared.groupBy("shingle").agg(F.min("id").alias("first"), F.min_by(F.struct("n", "at"), "id").alias("_of"))
+    lines_left = lines.select("id")
+    lines = materialize(lines.join(shared.select("id").distinct(), "id", "left_semi"))
     reachable = f"{LENGTH_RATIO} and {SHARED.format(shared='least(n - at, m - there)')}"
 
     nearest = shared.join(firsts, "shingle").filter("id != first").withColumns({"m": F.col("_of.n"), "there": F.col("_of.at")}).filter(reachable)
@@ -86,7 +88,7 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     earlier = shared.select("shingle", F.col("id").alias("other"), F.col("n").alias("m"), F.col("at").alias("there"))
     pairs = still.join(earlier, "shingle").filter(f"other < id and other != first and {reachable}").select("id", "other").distinct()
     also = _similar(materialize(pairs), lines).select("id")
-    return lines.select("id").join(matched.union(also).distinct(), "id", "left_anti").select("id.doc_id", "id.line")
+    return lines_left.join(matched.union(also).distinct(), "id", "left_anti").select("id.doc_id", "id.line")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .blocks import by_cell, cell_pairs, in_blocks, whole_cells
 from .common import map_batches, materialize, read_table
 from .components import connected_components
 
@@ -28,6 +29,10 @@ MIN_SIMILARITY = 75
 #: 64 permutations give 128 values in 32 bands of four.  At similarity 0.75 a pair shares no band once in 200,000 times.
 PERMUTATIONS, BAND_VALUES = 64, 4
 
+#: Share of equal values from which a pair is worth a comparison of full sets.  At similarity 0.75 a pair misses it
+#: once in 2,000 times.
+MIN_EQUAL_VALUES = 0.62
+
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 2**63, (2, PERMUTATIONS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD_FACTORS = _RANDOM.integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -54,8 +59,8 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(total)
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """A 64-bit key for each band of the set's min-max signature."""
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """Smallest and largest element of a set under each permutation."""
     low = np.full((PERMUTATIONS, 1), np.iinfo(np.uint64).max, np.uint64)
     high = np.zeros((PERMUTATIONS, 1), np.uint64)
     for at in range(0, len(shingles), 4096):
@@ -64,24 +69,46 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
         permuted *= _FACTORS[1]
         low = np.minimum(low, permuted.min(axis=1, keepdims=True))
         high = np.maximum(high, permuted.max(axis=1, keepdims=True))
-    bands = _mixed(np.hstack([low, high])).reshape(-1, BAND_VALUES)
+    return _mixed(np.hstack([low, high])).ravel()
+
+
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each band of a signature."""
+    bands = values.reshape(-1, BAND_VALUES)
     return _mixed((bands * _BAND_FACTORS).sum(axis=1, dtype=np.uint64) + np.arange(len(bands), dtype=np.uint64)).view(np.int64)
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``same`` (equal for equal sets) and ``bands``; the last two NULL for an empty set."""
+    """``doc_id``, ``n_shingles``, ``same`` (equal for equal sets), ``bands`` and ``values`` (a byte of each value); NULL for an empty set."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(text) for text in batch["text"]]
+            signatures = [signature(s) if len(s) else None for s in sets]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"],
                 "n_shingles": [len(s) for s in sets],
                 "same": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                "bands": [band_keys(s) if len(s) else None for s in sets],
+                "bands": [None if s is None else band_keys(s) for s in signatures],
+                "values": [None if s is None else s.astype(np.uint8).tobytes() for s in signatures],
             })
 
-    return map_batches(docs.select("doc_id", "text"), sign, "doc_id long, n_shingles long, same binary, bands array<long>")
+    return map_batches(docs.select("doc_id", "text"), sign, "doc_id long, n_shingles long, same binary, bands array<long>, values binary")
+
+
+def _likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs in the cells of bands that are in different components and have enough equal values."""
+    for rows in whole_cells(batches, "band"):
+        values = np.frombuffer(b"".join(rows["values"]), np.uint8).reshape(len(rows), -1)
+        ids, component = rows["a"].to_numpy(), rows["component"].to_numpy()
+        found = []
+        for a, b in cell_pairs(rows, "band"):
+            apart = component[a] != component[b]
+            a, b = a[apart], b[apart]
+            likely = (values[a] == values[b]).mean(axis=1) >= MIN_EQUAL_VALUES
+            found.append(np.stack([ids[a[likely]], ids[b[likely]]], axis=1))
+        pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
+        yield pd.DataFrame({"a": pairs.max(axis=1), "b": pairs.min(axis=1)}).drop_duplicates()
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -118,32 +145,36 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     code point order counts, and rows without an id are left out.
 
     Documents with equal sets are represented by one of them.  Each is first
-    compared with the smallest id it shares a band with, so a large group
-    costs one comparison per member.  Only members of a band that are still
-    in different components are then compared with each other.
+    compared with the most central document it shares a band with, the one
+    with most company in all its bands.  In a group of copies that is their
+    original or close to it, so a large group costs one comparison per member.
+    Members of a band that are still in different components are then compared
+    with each other, first by their signatures.
     """
     docs = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
     signed = materialize(_signatures(docs))
-    classes = signed.filter("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("a"), F.min_by("bands", "doc_id").alias("bands"))
-    members = materialize(classes.select("a", F.explode("bands").alias("band")))
-    shared = members.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("size")).filter("size > 1")
+    classes = signed.filter("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("a"), F.any_value("bands").alias("bands"), F.any_value("values").alias("values"))
+    classes = materialize(classes)
+    members = classes.select("a", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     members = materialize(members.join(shared, "band"))
 
-    nearest = members.filter("a != b").groupBy("a").agg(F.min("b").alias("b"))
+    central = members.groupBy("a").agg(F.sum("size").alias("near"))
+    members = members.select("a", "band").join(central, "a")
+    centres = members.groupBy("band").agg(F.max(F.struct("near", "a")).alias("centre"))
+    nearest = materialize(
+        members.join(centres, "band").filter("a != centre.a").groupBy("a").agg(F.max("centre").alias("centre")).select("a", F.col("centre.a").alias("b"))
+    )
     links = materialize(_confirmed(nearest, docs))
     found = materialize(connected_components(links))
 
     grouped = members.join(found, members["a"] == found["id"], "left").select("band", "a", F.coalesce("component", "a").alias("component"))
     sizes = grouped.groupBy("band", "component").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
-    open_members = materialize(grouped.join(largest.drop("parts"), "band"))
-    outside = open_members.filter("component != largest").select("band", F.col("a").alias("x"), F.col("component").alias("x_component"))
-    apart = (
-        outside.join(open_members, "band").filter("x_component != component")
-        .select(F.greatest("x", "a").alias("a"), F.least("x", "a").alias("b")).distinct()
-        .join(nearest, ["a", "b"], "left_anti")
-    )
-    more = _confirmed(materialize(apart), docs)
+    open_members = in_blocks(grouped.join(largest, "band"), "band", "a", F.col("component") != F.col("largest"))
+    cells = by_cell(open_members.select("band", "a", "component", "block", "low", "high").join(classes.select("a", "values"), "a"), "band")
+    likely = materialize(map_batches(cells, _likely_pairs, "a long, b long").distinct())
+    more = _confirmed(likely, docs)
 
     equal = signed.join(classes.select("same", F.col("a").alias("b")), "same").select(F.col("doc_id").alias("a"), "b")
     found = connected_components(links.union(more).union(equal))

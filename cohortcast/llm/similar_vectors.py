@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .blocks import by_cell, cell_pairs, in_blocks, whole_cells
 from .common import map_batches, materialize, read_table
 from .components import connected_components
 
@@ -25,8 +26,6 @@ from .components import connected_components
 MIN_COSINE = 0.93
 #: At cosine 0.93 a pair shares a bucket of one table with probability 0.10, and of any table with 0.99.
 TABLES, PROJECTIONS, STEP = 45, 14, 2.0
-#: Members of a bucket that one comparison takes; larger buckets are compared in pairs of such blocks.
-BLOCK = 256
 
 
 @functools.lru_cache(maxsize=8)
@@ -64,16 +63,8 @@ def _hashed(vectors: DataFrame) -> DataFrame:
 
 
 def _compare_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For sorted blocks of bucket members: links found here first and the local component of each."""
-    rest = None
-    for batch in batches:
-        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        cell = ["bucket", "low", "high"]
-        last = (rows[cell] == rows[cell].iloc[-1]).all(axis=1).to_numpy() if len(rows) else np.empty(0, bool)
-        rest = rows[last]
-        yield _links(rows[~last])
-    if rest is not None:
-        yield _links(rest)
+    """For sorted members of buckets: links found here first and the local component of each."""
+    return map(_links, whole_cells(batches, "bucket"))
 
 
 def _links(rows: pd.DataFrame) -> pd.DataFrame:
@@ -84,17 +75,9 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
     for row, v in zip(vectors, raw):
         row[: len(v)] = v
     buckets = np.stack(rows["buckets"].to_numpy())
-    ids, copies, bucket, block = (rows[c].to_numpy() for c in ("vec_id", "copies", "bucket", "block"))
-    low, high = rows["low"].to_numpy(), rows["high"].to_numpy()
-    cell = np.r_[0, np.cumsum((np.diff(bucket) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0))]
+    ids, copies, bucket = (rows[c].to_numpy() for c in ("vec_id", "copies", "bucket"))
     pairs = []
-    for apart in range(1, len(ids)):  # rows of a cell lie side by side; a cell has at most two blocks
-        a = np.flatnonzero(cell[apart:] == cell[:-apart])
-        if not len(a):
-            break
-        b = a + apart
-        meets = (low[a] == high[a]) | (block[a] != block[b])
-        a, b = a[meets], b[meets]
+    for a, b in cell_pairs(rows, "bucket"):
         near = np.einsum("ij,ij->i", vectors[a], vectors[b]) >= MIN_COSINE
         a, b = a[near], b[near]
         first = buckets[a, (buckets[a] == buckets[b]).argmax(axis=1)] == bucket[a]
@@ -132,16 +115,8 @@ def link_similar_vectors(vectors: DataFrame) -> DataFrame:
         hashed.groupBy("same").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"), F.first("buckets").alias("buckets"))
     )
     members = classes.select("same", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    cells = (
-        members.join(shared, "bucket")
-        .withColumn("block", F.pmod(F.xxhash64("same"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("same", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
-    sorted_cells = cells.join(classes, "same").drop("same").repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-    found = materialize(map_batches(sorted_cells, _compare_members, "a long, n_links long, b long"))
+    cells = by_cell(in_blocks(members, "bucket", "same").join(classes, "same").drop("same"), "bucket")
+    found = materialize(map_batches(cells, _compare_members, "a long, n_links long, b long"))
 
     per_class = found.groupBy(F.col("a").alias("first")).agg(F.sum("n_links").alias("n_links"))
     copies = hashed.select("vec_id", "same").join(classes.select("same", "copies", F.col("vec_id").alias("first")), "same")
