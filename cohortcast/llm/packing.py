@@ -27,7 +27,7 @@ SEQUENCE_LENGTH = 4096
 #: Closes every document.
 END_ID = 1
 #: Words whose ids a worker remembers at most.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
