@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.functions.numbers import ratio_sql
@@ -25,6 +25,16 @@ def _last_age(as_of: dt.date, horizon: int):
     return F.least(F.lit(horizon), F.datediff(F.lit(as_of), F.col("install_date")) - 1)
 
 
+def exact_sum(column: str) -> Column:
+    """Sum of amounts at a fixed scale of 12 decimals.
+
+    The result does not depend on the order of the rows, so a day without
+    revenue leaves a running total exactly as it was.  Amounts that are no
+    number are skipped.
+    """
+    return F.sum(F.expr(f"try_cast({column} AS DECIMAL(38, 12))"))
+
+
 def dense_cumulative_curve(
     df: DataFrame,
     keys: Sequence[str],
@@ -63,7 +73,7 @@ def dense_cumulative_curve(
     return spine.select(
         *keys,
         "day",
-        F.sum(F.coalesce(F.try_element_at("_by_day", F.col("day")), F.lit(0.0))).over(w).alias(out),
+        F.coalesce(exact_sum("try_element_at(_by_day, day)").over(w).cast("double"), F.lit(0.0)).alias(out),
     )
 
 
@@ -154,7 +164,7 @@ def curve_rollup(curve: DataFrame, keys: Sequence[str], horizon: int, value: str
     younger cohorts drop out and reads 0 past every cohort's last age.
     """
     keys = list(keys)
-    summed = curve.groupBy(*keys, "day").agg(F.sum(value).alias("_v"))
+    summed = curve.groupBy(*keys, "day").agg(exact_sum(f"`{value}`").cast("double").alias("_v"))
     per_group = summed.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("day", "_v"))).alias("_by_day"))
     return per_group.select(
         *keys,
@@ -172,15 +182,19 @@ def growth_from_wide(wide: DataFrame, keys: Sequence[str], checkpoints: Sequence
 
 
 def growth_multipliers(
-    curve: DataFrame, keys: Sequence[str], checkpoints: Sequence[int], horizon: int, value: str = "revenue_cumulative"
+    curve: DataFrame, keys: Sequence[str], checkpoints: Sequence[int], horizon: int, value: str = "revenue_cumulative",
+    missing_is_zero: bool = True,
 ) -> DataFrame:
     """G(d) = sum of C(horizon) / sum of C(d) per group: a ratio of sums.
 
     A member with no value at an age adds 0; G(d) is NULL when the
-    denominator is 0.  One row per group and checkpoint.
+    denominator is 0.  With ``missing_is_zero`` off, an age at which a group
+    has no value at all is unknown, and so is every ratio that needs it.
+    One row per group and checkpoint.
     """
     days = list(checkpoints) + [horizon]
+    total = "coalesce(sum({0}), 0D)" if missing_is_zero else "sum({0})"
     sums = curve.groupBy(*keys).agg(
-        *[F.expr(f"coalesce(sum(CASE WHEN day = {int(d)} THEN `{value}` END), 0D)").alias(f"day_{d}") for d in days]
+        *[F.expr(total.format(f"CASE WHEN day = {int(d)} THEN `{value}` END")).alias(f"day_{d}") for d in days]
     )
     return growth_from_wide(sums, keys, checkpoints, horizon)

@@ -29,12 +29,6 @@ from pyspark.sql import functions as F
 from cohortcast.functions import ratio
 
 
-# A day counts as flat when its increment is within this fraction of the curve
-# level: cumulative sums taken in different orders differ by about 1e-16 of
-# their size per term, and that noise must not decide whether a day is flat.
-FLAT_TOLERANCE = 1e-10
-
-
 def _by_age(keys: Sequence[str]):
     return Window.partitionBy(*keys).orderBy("day")
 
@@ -42,8 +36,7 @@ def _by_age(keys: Sequence[str]):
 def _increment(value: str, keys: Sequence[str]):
     prev = F.lag(value).over(_by_age(keys))
     diff = F.col(value) - prev
-    level = F.greatest(F.abs(F.col(value)), F.abs(prev))
-    return F.when(diff > level * F.lit(FLAT_TOLERANCE), diff)
+    return F.when(diff > 0, diff)
 
 
 def _with_increment(curve: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -53,7 +46,7 @@ def _with_increment(curve: DataFrame, keys: Sequence[str], value: str) -> DataFr
 def curve_increments(curve: DataFrame, keys: Sequence[str], value: str = "revenue_cumulative") -> DataFrame:
     """Positive day-over-day increments, ages 1 onward; flat or falling days are NULL.
 
-    Flat means not above :data:`FLAT_TOLERANCE` times the curve level.
+    Running totals are sums at a fixed scale, so a flat day differs by exactly 0.
     """
     return curve.select(*keys, "day", _increment(value, keys).alias("increment")).filter(F.col("day") >= 1)
 

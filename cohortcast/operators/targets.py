@@ -105,7 +105,7 @@ class YoungFit:
         self.ratios = decay.decay_ratios(self.increments, keys, cfg.decay_start)
         self.rate = decay.decay_rate(self.ratios, keys, by=list(rate_by))
         self.completed = decay.curve_completion(self.curves, self.rate, keys)
-        self.multipliers = curves.growth_multipliers(self.completed, keys, cfg.checkpoints, cfg.horizon)
+        self.multipliers = curves.growth_multipliers(self.completed, keys, cfg.checkpoints, cfg.horizon, missing_is_zero=False)
 
     def global_rate(self) -> DataFrame:
         """One row: the mean of curve means over all calibration curves."""

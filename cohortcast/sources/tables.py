@@ -126,48 +126,14 @@ def source_location(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def _fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
-    """Top-level modification time and length of each path, so a replaced source is read afresh.
-
-    Only the path itself is stat'ed (no recursive listing), which stays cheap
-    for tables of millions of files.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        st = hp.getFileSystem(conf).getFileStatus(hp)
-        out.append((p, st.getModificationTime(), st.getLen()))
-    return tuple(out)
-
-
-_SCANS: dict[tuple, Sources] = {}
-
-
 def load_sources(
     spark: SparkSession, base_dir: str, fmt: str = "parquet", options: Mapping[str, str] | None = None,
-    reuse: bool = True,
 ) -> Sources:
     """Read the six source tables stored as ``{base_dir}/{name}.{fmt}``.
 
-    With ``reuse``, the declared-schema scans (plans and their file lists, no
-    data) are reused for the same session and folder while the top-level
-    paths are unchanged, so repeated jobs skip the footer reads and schema
-    checks.  Pass ``reuse=False`` for folders that gain files in place on a
-    store without directory times (object stores).
+    Files are listed afresh on every call, so a job sees all that has landed by then.
     """
-    paths = [source_location(base_dir, name, fmt) for name in schemas.SOURCES]
-    key = None
-    if reuse and fmt != "jdbc" and not options:
-        key = (spark.sparkContext.applicationId, id(spark), base_dir, fmt, _fingerprint(spark, paths))
-        if key in _SCANS:
-            return _SCANS[key]
-    frames = {
+    return Sources(**{
         name: read_source(spark, source_location(base_dir, name, fmt), schema, name=name, fmt=fmt, options=options)
         for name, schema in schemas.SOURCES.items()
-    }
-    sources = Sources(**frames)
-    if key is not None:
-        _SCANS[key] = sources
-    return sources
+    })

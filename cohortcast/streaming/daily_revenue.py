@@ -1,104 +1,75 @@
-"""Watermarked daily revenue per app.
+"""Daily revenue per app from a stream that drops late arrivals.
 
 A row counts when it lands before midnight UTC at the end of the
 ``accept_days``-th day after its earning date; later rows are dropped and
-counted as dropped.  Counting is decided from each row's own ``loaded_at``,
-so it does not depend on how rows are grouped into micro-batches.  The
-on-time rows feed an event-time aggregation per (earning day, install) with
-a watermark of ``accept_days`` behind the latest earning date seen; Spark
-finalizes a day's state once the watermark passes its end and then evicts
-it, so the state holds only the open days.  Dropped rows are counted per
-batch by a second, stateless query.
-
-Rows must be fed in load order (each trigger sees rows loaded after those
-of earlier triggers), which is how a landing folder fills.
+counted as dropped.  That is decided by each row's own ``loaded_at`` and by
+nothing else, so neither the grouping into micro-batches nor a row with a
+wrong date can make another row late.
+
+Each micro-batch is reduced to one row per date and app, and the totals are
+the sums of these.  There is no other state.  A date is closed once rows have
+been seen that landed after its last chance; files land in load order, so its
+totals no longer change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortcast.streaming.common import batch_partitions_writer, read_partials, revenue_stream, sum_partials
+from cohortcast.streaming.common import batch_partitions_writer, read_partials, revenue_stream
+
+PARTIAL = "date DATE, app_name STRING, revenue DOUBLE, rows BIGINT, dropped BIGINT, loaded_until TIMESTAMP, accept_days INT"
+
 
+def _closes(accept_days) -> Column:
+    """When rows of a date stop counting."""
+    return F.timestamp_seconds((F.unix_date("date") + accept_days + 1).cast("long") * 86_400)
 
-def _midnight(days_col):
-    return F.timestamp_seconds(days_col.cast("long") * F.lit(86_400))
 
+def daily_partials(rows: DataFrame, installs: DataFrame, accept_days: int) -> DataFrame:
+    """Revenue rows of one batch as one row per date and app.
 
-def flagged_rows(stream: DataFrame, accept_days: int) -> DataFrame:
-    """Revenue rows with their earning-day timestamp and on-time flag."""
-    day = F.unix_date("date")
-    return stream.select(
-        "install_pk", "date", "revenue",
-        _midnight(day).alias("event_ts"),
-        (F.col("loaded_at") < _midnight(day + F.lit(accept_days + 1))).alias("on_time"),
+    They are summed per install first, so an install with very many rows is
+    one row per date when it meets the install table.
+    """
+    on_time = F.col("loaded_at") < _closes(F.lit(accept_days))
+    per_install = rows.groupBy("install_pk", "date").agg(
+        F.sum(F.when(on_time, F.col("revenue"))).alias("revenue"), F.count_if(on_time).alias("rows"),
+        F.count_if(~on_time).alias("dropped"), F.max("loaded_at").alias("loaded_until"),
+    )
+    return per_install.join(installs.select("install_pk", "app_name"), "install_pk").groupBy("date", "app_name").agg(
+        F.sum("revenue").alias("revenue"), F.sum("rows").alias("rows"), F.sum("dropped").alias("dropped"),
+        F.max("loaded_until").alias("loaded_until"), F.lit(accept_days).alias("accept_days"),
     )
 
 
 def start(
     spark: SparkSession, landing_dir: str, installs: DataFrame, sink_dir: str, checkpoint_dir: str,
     accept_days: int = 3, available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start the on-time aggregation and the dropped-row counter.
-
-    The on-time rows are aggregated per (earning day, install) under the
-    watermark: partial aggregation collapses a hot install inside each map
-    task before the state shuffle, and the install's app is looked up only
-    when the result is read (:func:`current`), in a batch job.  Dropped rows
-    are counted per batch inside ``foreachBatch``, also as a batch job.
-    """
-    rows = flagged_rows(revenue_stream(spark, landing_dir), accept_days)
-    on_time = (
-        rows.filter("on_time")
-        .withWatermark("event_ts", f"{accept_days} days")
-        .groupBy(F.window("event_ts", "1 day"), "date", "install_pk")
-        .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("rows"))
-        .select("date", "install_pk", "revenue", "rows")
+) -> StreamingQuery:
+    """Start the stream; it resumes from ``checkpoint_dir`` without loss or double counting."""
+    query = (
+        revenue_stream(spark, landing_dir).writeStream
+        .foreachBatch(batch_partitions_writer(sink_dir, lambda rows: daily_partials(rows, installs, accept_days)))
+        .option("checkpointLocation", checkpoint_dir)
     )
-    apps = installs.select("install_pk", "app_name")
-    late = rows.filter(~F.col("on_time"))
-    q1 = (
-        on_time.writeStream.outputMode("update")
-        .foreachBatch(batch_partitions_writer(f"{sink_dir}/counted", lambda b: b))
-        .option("checkpointLocation", f"{checkpoint_dir}/counted")
-    )
-    q2 = (
-        late.writeStream.foreachBatch(
-            batch_partitions_writer(
-                f"{sink_dir}/dropped",
-                lambda b: b.groupBy("install_pk", "date").agg(F.count(F.lit(1)).alias("n"))
-                .join(apps, "install_pk")
-                .groupBy("date", "app_name").agg(F.sum("n").alias("dropped")),
-            )
-        ).option("checkpointLocation", f"{checkpoint_dir}/dropped")
-    )
-    if available_now:
-        q1, q2 = q1.trigger(availableNow=True), q2.trigger(availableNow=True)
-    return [q1.start(), q2.start()]
+    return (query.trigger(availableNow=True) if available_now else query).start()
 
 
-def current(spark: SparkSession, sink_dir: str, installs: DataFrame) -> DataFrame:
-    """Counted revenue and rows, and dropped rows, per (date, app)."""
-    counted = read_partials(
-        spark, f"{sink_dir}/counted", "date DATE, install_pk BIGINT, revenue DOUBLE, rows BIGINT"
-    )
-    # Update mode emits each changed (day, install) running total; the latest batch holds the current one.
-    latest = counted.groupBy("date", "install_pk").agg(
-        F.max_by(F.struct("revenue", "rows"), F.col("batch_id")).alias("_v")
-    ).select("date", "install_pk", F.col("_v.revenue").alias("revenue"), F.col("_v.rows").alias("rows"))
-    per_app = latest.join(installs.select("install_pk", "app_name"), "install_pk").groupBy("date", "app_name").agg(
-        F.sum("revenue").alias("revenue"), F.sum("rows").alias("rows")
+def current(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Counted revenue and rows, and dropped rows, per date and app."""
+    return read_partials(spark, sink_dir, PARTIAL).groupBy("date", "app_name").agg(
+        F.sum("revenue").alias("revenue"), F.sum("rows").alias("rows"), F.sum("dropped").alias("dropped")
     )
-    dropped = sum_partials(spark, f"{sink_dir}/dropped", ["date", "app_name"], "date DATE, app_name STRING, dropped BIGINT")
-    c = per_app.alias("c")
-    d = dropped.alias("d")
-    cond = (F.col("c.date") == F.col("d.date")) & F.col("c.app_name").eqNullSafe(F.col("d.app_name"))
-    return c.join(d, cond, "full_outer").select(
-        F.coalesce("c.date", "d.date").alias("date"),
-        F.coalesce("c.app_name", "d.app_name").alias("app_name"),
-        F.col("c.revenue").alias("revenue"),
-        F.coalesce("c.rows", F.lit(0)).cast("long").alias("rows"),
-        F.coalesce("d.dropped", F.lit(0)).cast("long").alias("dropped"),
+
+
+def closed_dates(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Dates whose totals are final."""
+    parts = read_partials(spark, sink_dir, PARTIAL)
+    seen = parts.agg(F.max("loaded_until").alias("seen"))  # one row
+    return (
+        parts.select("date", _closes(F.col("accept_days")).alias("closes")).distinct()
+        .join(F.broadcast(seen), F.col("seen") >= F.col("closes")).select("date")
     )

@@ -15,7 +15,7 @@ D = dt.date
 
 def recurrence(values, rate):
     """Step-by-step completion as a plain loop."""
-    inc = [None] + [(b - a) if b - a > 1e-10 * max(abs(a), abs(b)) else None for a, b in zip(values, values[1:])]
+    inc = [None] + [(b - a) if b - a > 0 else None for a, b in zip(values, values[1:])]
     filled = [None] * len(values)
     for d in range(1, len(values)):
         if inc[d] is not None:
