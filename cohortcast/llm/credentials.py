@@ -42,7 +42,7 @@ ALLOWED = re.compile(
     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|.*(?:EXAMPLE|example|x{6}|X{6}|0{8}|1234567).*"
 )
 
-_TERMS = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
+_TERMS = [0.0, *(n * log2(n) for n in range(1, WINDOW + 2))]
 Span = tuple[int, int, int]
 
 
