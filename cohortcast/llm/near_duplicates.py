@@ -144,10 +144,11 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     are linked with nothing.  Of rows that repeat an id the first text in
     code point order counts, and rows without an id are left out.
 
-    Documents with equal sets are represented by one of them.  Each is first
-    compared with the most central document it shares a band with, the one
-    with most company in all its bands.  In a group of copies that is their
-    original or close to it, so a large group costs one comparison per member.
+    Documents with equal sets are represented by one of them.  The centre of a
+    band is the document with most company in all its bands, and each document
+    is first compared with the one that is the centre of most of its bands.
+    In a group of copies that is their original or close to it, so a large
+    group costs one comparison per member.
     Members of a band that are still in different components are then compared
     with each other, first by their signatures.
     """
@@ -163,7 +164,8 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     members = members.select("a", "band").join(central, "a")
     centres = members.groupBy("band").agg(F.max(F.struct("near", "a")).alias("centre"))
     nearest = materialize(
-        members.join(centres, "band").filter("a != centre.a").groupBy("a").agg(F.max("centre").alias("centre")).select("a", F.col("centre.a").alias("b"))
+        members.join(centres, "band").filter("a != centre.a").groupBy("a", "centre").agg(F.count("*").alias("bands"))
+        .groupBy("a").agg(F.max(F.struct("bands", "centre")).alias("best")).select("a", F.col("best.centre.a").alias("b"))
     )
     links = materialize(_confirmed(nearest, docs))
     found = materialize(connected_components(links))
