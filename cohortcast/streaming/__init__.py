@@ -2,7 +2,7 @@
 
 - :mod:`cohortcast.streaming.cohort_revenue` keeps cohort-by-age revenue
   current from a stream of landed revenue files.
-- :mod:`cohortcast.streaming.daily_revenue` is a watermarked daily revenue
+- :mod:`cohortcast.streaming.daily_revenue` is a daily revenue
   stream that accepts rows up to a few days late.
 - :mod:`cohortcast.streaming.merge_table` merges daily load batches into a
   keyed table, idempotently.
