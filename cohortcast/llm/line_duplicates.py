@@ -19,8 +19,9 @@ from .common import materialize, read_table
 SHINGLE_WORDS = 5
 #: Similarity 3/4; the sets of two lines of m and n shingles then share at least 3/7 of m + n.
 LENGTH_RATIO, SHARED = "3 * greatest(n, m) <= 4 * least(n, m)", "7 * ({shared}) >= 3 * (n + m)"
-#: Rarity is counted by hash, in so many classes.
-RARITY_CLASSES = 65_536
+#: Lines are counted for each hash class of shingles.  A shingle that repeats stands out from its class's chance company,
+#: which varies little, so the number itself is the measure and not its magnitude.
+RARITY_CLASSES = 262_144
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -40,12 +41,26 @@ def _line_sets(docs: DataFrame) -> DataFrame:
 
 
 def _rarity(lines: DataFrame) -> str:
-    """SQL for the class of shingle ``s``: how many digits the number of lines with shingles of its hash class has."""
-    counts = [0] * RARITY_CLASSES
-    shingle_class = F.pmod(F.col("shingle"), F.lit(RARITY_CLASSES)).alias("class")
+    """SQL for a number that puts shingle ``s`` in order: first by the number of lines with shingles of its hash class, then by itself."""
+    first = [0] * RARITY_CLASSES
+    shingle_class = F.expr(f"shingle & {RARITY_CLASSES - 1}").alias("class")
     for row in lines.select(F.explode("shingles").alias("shingle")).groupBy(shingle_class).count().collect():  # a row per class
-        counts[row["class"]] = row["count"].bit_length()
-    return f"element_at(cast(split('{','.join(map(str, counts))}', ',') as array<bigint>), pmod(s, {RARITY_CLASSES}) + 1)"
+        first[row["class"]] = (min(row["count"], 2**31 - 2) << 32) + 2**31
+    return f"coalesce(element_at(cast(split('{','.join(map(str, first))}', ',') as array<bigint>), (s & {RARITY_CLASSES - 1}) + 1) + s, 0L)"
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each distinct set: ``doc_id``, ``line``, its number of shingles ``n`` and the ``leading`` ones, rare ones first."""
+    ordered = F.expr(f"sort_array(transform(shingles, s -> {_rarity(lines)}))")
+    return (
+        lines.select("doc_id", "line", F.size("shingles").alias("n"), ordered.alias("ordered"))
+        .select(
+            F.struct("doc_id", "line").alias("id"), "n", F.xxhash64("ordered").alias("k"), F.xxhash64(F.lit(1), "ordered").alias("l"),
+            F.expr("transform(slice(ordered, 1, n - ceil(3 * n / 4) + 1), s -> int((s & 4294967295) - 2147483648))").alias("leading"),
+        )
+        .groupBy("k", "l").agg(F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("leading").alias("leading"))
+        .select("id.doc_id", "id.line", "n", "leading")
+    )
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -64,22 +79,20 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     shingles, and only lines that do not match it with all earlier ones, so
     that a large group of similar lines costs one comparison for each.
     """
-    sets = _line_sets(docs).withColumn("_sorted", F.sort_array("shingles"))
-    lines = materialize(
-        sets.groupBy(F.xxhash64("_sorted").alias("k"), F.xxhash64(F.lit(1), "_sorted").alias("l"))
-        .agg(F.min(F.struct("doc_id", "line")).alias("id"), F.any_value("shingles").alias("shingles"))
-        .select("id", "shingles")
-    )
-    ordered = F.expr(f"sort_array(transform(shingles, s -> shiftleft({_rarity(lines)}, 32) + s + 2147483648))")
+    lines = materialize(_line_sets(docs))
+    first_lines = materialize(_first_lines(lines))
     leading = (
-        lines.select("id", F.size("shingles").alias("n"), ordered.alias("shingles"))
-        .select("id", "n", F.posexplode(F.expr("slice(shingles, 1, n - ceil(3 * n / 4) + 1)")).alias("at", "shingle"))
+        first_lines.select("doc_id", "line", "n", F.posexplode("leading").alias("at", "shingle"))
+        .select("doc_id", "line", F.expr("shiftleft(bigint(n), 32) + at").alias("place"), "shingle")  # narrow rows: there are many
+    )
+    repeated = materialize(leading.groupBy("shingle").agg(F.count("*").alias("size")).filter("size > 1"))
+    shared = materialize(
+        leading.join(repeated.hint("shuffle_hash"), "shingle")
+        .select("shingle", "size", F.struct("doc_id", "line").alias("id"), F.expr("int(shiftright(place, 32))").alias("n"), F.expr("int(place & 2147483647)").alias("at"))
     )
-    repeated = materialize(leading.groupBy("shingle").count().filter("count > 1"))
-    shared = materialize(leading.join(repeated.withColumnRenamed("count", "size"), "shingle"))
     firsts = shared.groupBy("shingle").agg(F.min("id").alias("first"), F.min_by(F.struct("n", "at"), "id").alias("_of"))
-    lines_left = lines.select("id")
-    lines = materialize(lines.join(shared.select("id").distinct(), "id", "left_semi"))
+    compared = shared.select("id.doc_id", "id.line").distinct()
+    lines = materialize(lines.join(compared, ["doc_id", "line"], "left_semi").select(F.struct("doc_id", "line").alias("id"), "shingles"))
     reachable = f"{LENGTH_RATIO} and {SHARED.format(shared='least(n - at, m - there)')}"
 
     nearest = shared.join(firsts, "shingle").filter("id != first").withColumns({"m": F.col("_of.n"), "there": F.col("_of.at")}).filter(reachable)
@@ -87,8 +100,8 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     still = shared.filter("size > 2").join(matched, "id", "left_anti").join(firsts, "shingle").select("shingle", "id", "n", "at", "first")
     earlier = shared.select("shingle", F.col("id").alias("other"), F.col("n").alias("m"), F.col("at").alias("there"))
     pairs = still.join(earlier, "shingle").filter(f"other < id and other != first and {reachable}").select("id", "other").distinct()
-    also = _similar(materialize(pairs), lines).select("id")
-    return lines_left.join(matched.union(also).distinct(), "id", "left_anti").select("id.doc_id", "id.line")
+    also = materialize(_similar(materialize(pairs), lines).select("id"))
+    return first_lines.select("doc_id", "line").join(matched.union(also).select("id.doc_id", "id.line").distinct(), ["doc_id", "line"], "left_anti")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
