@@ -11,12 +11,13 @@ size is bounded by the calendar and the dimension values, not by volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.config import RunConfig
 from cohortcast.functions import age_in_days, in_range, paid_traffic, week_start
-from cohortcast.functions.predicates import same_or_both_null
 from cohortcast.schemas import REVENUE_MEASURES
 
 COHORT = ["install_date", "app_name", "platform", "tier"]
@@ -71,25 +72,47 @@ def _cohort_revenue(user_revenue, installs, tiers, install_filter) -> DataFrame:
     )
 
 
+def mature_cohorts(cfg: RunConfig) -> Column:
+    """Install dates and apps of the mature fit: mature apps older than the horizon."""
+    return (
+        in_range("install_date", cfg.history_start, None)
+        & (F.col("install_date") < F.date_sub(F.lit(cfg.as_of), cfg.horizon))
+        & F.col("app_name").isin(list(cfg.mature_apps))
+    )
+
+
+def recent_cohorts(cfg: RunConfig) -> Column:
+    """Install dates and app of the young fit: the young app over its lookback."""
+    return (F.col("install_date") > F.date_sub(F.lit(cfg.as_of), cfg.young_lookback)) & (
+        F.col("app_name") == F.lit(cfg.young_app)
+    )
+
+
 def mature_cohort_revenue(user_revenue, installs, tiers, cfg: RunConfig) -> DataFrame:
     """Revenue per daily cohort and age for mature apps older than the horizon.
 
     Ages are kept as they come (negative, past the horizon, after as_of);
     later steps pick the range they need.
     """
-    cond = (
-        in_range("install_date", cfg.history_start, None)
-        & (F.col("install_date") < F.date_sub(F.lit(cfg.as_of), cfg.horizon))
-        & paid_traffic(cfg.mature_apps, cfg.platforms, cfg.organic_label)
-    )
+    cond = mature_cohorts(cfg) & paid_traffic(cfg.mature_apps, cfg.platforms, cfg.organic_label)
     return _cohort_revenue(user_revenue, installs, tiers, cond)
 
 
 def recent_cohort_revenue(user_revenue, installs, tiers, cfg: RunConfig) -> DataFrame:
     """Revenue per daily cohort and age for the young app over its lookback."""
-    cond = (F.col("install_date") > F.date_sub(F.lit(cfg.as_of), cfg.young_lookback)) & paid_traffic(
-        [cfg.young_app], cfg.platforms, cfg.organic_label
-    )
+    cond = recent_cohorts(cfg) & paid_traffic([cfg.young_app], cfg.platforms, cfg.organic_label)
+    return _cohort_revenue(user_revenue, installs, tiers, cond)
+
+
+def all_cohort_revenue(user_revenue, installs, tiers, cfg: RunConfig, first_as_of: dt.date | None = None) -> DataFrame:
+    """Revenue per daily cohort and age for both fits of every run from ``first_as_of`` on.
+
+    The result is bounded by the calendar and the dimensions.  Each fit is a
+    filter on it (:func:`mature_cohorts`, :func:`recent_cohorts`), and so is
+    an earlier run date, since revenue is earned on install_date + day.
+    """
+    first = min(cfg.history_start, (first_as_of or cfg.as_of) - dt.timedelta(days=cfg.young_lookback))
+    cond = (F.col("install_date") >= F.lit(first)) & paid_traffic(cfg.all_apps, cfg.platforms, cfg.organic_label)
     return _cohort_revenue(user_revenue, installs, tiers, cond)
 
 
@@ -125,11 +148,11 @@ def _row_revenue():
 def campaign_cohort_revenue(attribution, tiers, types, groups, cfg: RunConfig, checkpoints=None) -> DataFrame:
     """Cost, installs and cumulative revenue per recent paid campaign cohort and age.
 
-    The feed's rows with equal keys are partial counts, so they are summed.
-    Campaign type and network group come from exact (campaign, source)
-    lookups; a NULL campaign never matches.  The lookups grow with the
-    campaign catalogue, so their join strategy is left to the planner and
-    adaptive execution rather than forced to broadcast.
+    The feed's rows with equal keys are partial counts, so they are summed,
+    and only the sums meet the lookups.  Campaign type and network group come
+    from exact (campaign, source) lookups; a NULL campaign never matches.  The
+    lookups grow with the campaign catalogue, so their join strategy is left
+    to the planner and adaptive execution rather than forced to broadcast.
     """
     days = list(cfg.checkpoints if checkpoints is None else checkpoints)
     cond = paid_traffic(cfg.all_apps, cfg.platforms, cfg.organic_label) & F.col("day").isin(days)
@@ -140,18 +163,14 @@ def campaign_cohort_revenue(attribution, tiers, types, groups, cfg: RunConfig, c
         F.coalesce("cost", F.lit(0.0)).alias("cost"),
         _row_revenue().alias("rev"),
     )
-    rows = with_tier(rows, tiers).drop("country_code")
+    sums = with_tier(rows, tiers).groupBy(*COHORT, "source", "campaign", "day").agg(
+        F.sum("cost").alias("cost"), F.sum("users").alias("installs"), F.sum("rev").alias("revenue_cumulative")
+    )
     t = types.select(F.col("campaign").alias("_t_c"), F.col("source").alias("_t_s"), "campaign_type")
     g = groups.select(F.col("campaign").alias("_g_c"), F.col("source").alias("_g_s"), "network_group")
-    rows = (
-        rows.join(t, (rows["campaign"] == t["_t_c"]) & (rows["source"] == t["_t_s"]), "left")
-        .join(g, (rows["campaign"] == g["_g_c"]) & (rows["source"] == g["_g_s"]), "left")
-        .drop("_t_c", "_t_s", "_g_c", "_g_s")
-    )
-    keys = ["install_date", "app_name", "platform", "tier", "source", "campaign", "network_group", "campaign_type", "day"]
     return (
-        rows.groupBy(*keys)
-        .agg(F.sum("cost").alias("cost"), F.sum("users").alias("installs"), F.sum("rev").alias("revenue_cumulative"))
+        sums.join(t, (sums["campaign"] == t["_t_c"]) & (sums["source"] == t["_t_s"]), "left")
+        .join(g, (sums["campaign"] == g["_g_c"]) & (sums["source"] == g["_g_s"]), "left")
         .select(
             "install_date", week_start("install_date").alias("install_week"), "app_name", "platform", "tier",
             "source", "campaign", "network_group", "campaign_type", "cost", "installs", "day",

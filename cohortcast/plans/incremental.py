@@ -5,54 +5,26 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortcast.config import DEFAULT, RunConfig
 from cohortcast.session import run_dir
 from cohortcast.sources import load_sources
 from cohortcast.streaming.common import paid_installs
-from cohortcast.streaming.merge_table import CohortRevenueTable, load_day
-
-
-def _midnight(d: dt.date):
-    return F.lit(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc))
-
-
-def merge_load_days(table: CohortRevenueTable, user_revenue: DataFrame, paid: DataFrame,
-                    first: dt.date, last: dt.date, days_per_merge: int) -> None:
-    """Merge load days ``first`` .. ``last`` in day order, ``days_per_merge`` days per merge.
-
-    Each merge reads only rows loaded in its days; the filter is on
-    ``loaded_at`` itself so Parquet row groups outside the range are skipped.
-    """
-    d = first
-    while d <= last:
-        end = min(last, d + dt.timedelta(days=days_per_merge - 1))
-        chunk = user_revenue.filter(
-            (F.col("loaded_at") >= _midnight(d)) & (F.col("loaded_at") < _midnight(end + dt.timedelta(days=1)))
-        )
-        table.merge(chunk, paid)
-        d = end + dt.timedelta(days=1)
+from cohortcast.streaming.merge_table import CohortRevenueTable
 
 
 def cohort_revenue_upsert(
     spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT, out_dir: str | None = None,
-    days_per_merge: int = 92,
+    today: dt.date | None = None,
 ) -> DataFrame:
-    """Build the cohort-by-age revenue table by merging load days in order.
+    """Bring the cohort-by-age revenue table up to date with all load days that are over.
 
-    Catching up over the whole history merges ``days_per_merge`` load days
-    at a time (a daily schedule merges one); the ledger records every load
-    day either way.  The last merge is replayed once more; it finds its days
-    in the ledger and changes nothing.
+    The first run adds the whole history, one partial sum per load day, in
+    one distributed job; a daily schedule on the same ``out_dir`` adds a day
+    at a time.  Running it again changes nothing.
     """
     s = load_sources(spark, source_dir)
     table = CohortRevenueTable(spark, f"{out_dir or run_dir(spark, 'cohort_revenue_table')}/table")
     paid = paid_installs(s.installs, s.country_tiers, cfg)
-    bounds = s.user_revenue.agg(F.min(load_day()).alias("lo"), F.max(load_day()).alias("hi")).first()
-    if bounds["lo"] is None:
-        return table.read()
-    lo, hi = bounds["lo"], bounds["hi"]
-    merge_load_days(table, s.user_revenue, paid, lo, hi, days_per_merge)
-    merge_load_days(table, s.user_revenue, paid, max(lo, hi - dt.timedelta(days=days_per_merge - 1)), hi, days_per_merge)
+    table.merge(s.user_revenue, paid, today or dt.datetime.now(dt.timezone.utc).date())
     return table.read()

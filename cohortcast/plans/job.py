@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortcast.config import DEFAULT, RunConfig
 from cohortcast.operators import extract, forecast, targets
@@ -22,28 +25,47 @@ class ForecastJob:
     once and cuts the lineage of everything built on them.
     """
 
-    def __init__(self, sources: Sources, cfg: RunConfig = DEFAULT, checkpoint_intermediates: bool = True):
+    def __init__(self, sources: Sources, cfg: RunConfig = DEFAULT, checkpoint_intermediates: bool = True,
+                 both_fits: bool = False, cohort_revenue: DataFrame | None = None):
+        """With ``both_fits`` the revenue table is read once for the mature and the young fit.
+
+        ``cohort_revenue`` (see :func:`extract.all_cohort_revenue`) takes the
+        place of that read, so that runs for several dates can share it.
+        """
         self.src = sources
+        self._both_fits = both_fits or cohort_revenue is not None
+        self._given_revenue = cohort_revenue
         self.cfg = cfg.validate()
         self._keep = materialize if checkpoint_intermediates else (lambda df: df)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT,
-                 checkpoint_intermediates: bool = True) -> "ForecastJob":
-        return cls(load_sources(spark, source_dir), cfg, checkpoint_intermediates)
+                 checkpoint_intermediates: bool = True, both_fits: bool = False) -> "ForecastJob":
+        return cls(load_sources(spark, source_dir), cfg, checkpoint_intermediates, both_fits)
 
     # cohorts -------------------------------------------------------------
     @cached_property
     def cohort_installs(self) -> DataFrame:
         return extract.cohort_installs(self.src.attribution, self.src.country_tiers, self.cfg)
 
+    @cached_property
+    def all_revenue(self) -> DataFrame:
+        if self._given_revenue is not None:
+            return self._given_revenue
+        s = self.src
+        return self._keep(extract.all_cohort_revenue(s.user_revenue, s.installs, s.country_tiers, self.cfg))
+
     @cached_property
     def mature_revenue(self) -> DataFrame:
+        if self._both_fits:
+            return self.all_revenue.filter(extract.mature_cohorts(self.cfg))
         s = self.src
         return extract.mature_cohort_revenue(s.user_revenue, s.installs, s.country_tiers, self.cfg)
 
     @cached_property
     def recent_revenue(self) -> DataFrame:
+        if self._both_fits:
+            return self.all_revenue.filter(extract.recent_cohorts(self.cfg))
         s = self.src
         return extract.recent_cohort_revenue(s.user_revenue, s.installs, s.country_tiers, self.cfg)
 
@@ -121,3 +143,20 @@ class ForecastJob:
     @cached_property
     def report(self) -> DataFrame:
         return forecast.report_rows(self.scored, self.cfg)
+
+
+def past_jobs(sources: Sources, cfg: RunConfig, run_dates: Sequence[dt.date]) -> dict[dt.date, ForecastJob]:
+    """A job for each run date that sees only what was known before it.
+
+    All of them share one table of revenue per cohort and age.
+    """
+    revenue = materialize(extract.all_cohort_revenue(
+        sources.user_revenue, sources.installs, sources.country_tiers, cfg, min(run_dates)
+    ))
+    return {
+        x: ForecastJob(
+            sources.restricted_to(x), cfg.with_as_of(x),
+            cohort_revenue=revenue.filter(F.date_add("install_date", F.col("day")) < F.lit(x)),
+        )
+        for x in run_dates
+    }

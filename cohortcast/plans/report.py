@@ -14,14 +14,14 @@ from cohortcast import schemas
 from cohortcast.config import DEFAULT, RunConfig
 from cohortcast.functions import ratio, week_start
 from cohortcast.operators import forecast
-from cohortcast.plans.job import ForecastJob
+from cohortcast.plans.job import ForecastJob, past_jobs
 from cohortcast.plans.targets import run_growth_targets
 from cohortcast.session import run_dir
 from cohortcast.sources import Sources, load_sources, sinks
 
 
 def _job(spark, source_dir, cfg) -> ForecastJob:
-    return ForecastJob.from_dir(spark, source_dir, cfg)
+    return ForecastJob.from_dir(spark, source_dir, cfg, both_fits=True)
 
 
 def campaign_cohort_revenue(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -90,7 +90,7 @@ def run_forecast(sources: Sources, cfg: RunConfig, out_dir: str, report_path: st
     own ``upload_date`` partition (rerun or resume); otherwise it appends.
     Returns the rows of this run's partition, read back.
     """
-    job = ForecastJob(sources, cfg)
+    job = ForecastJob(sources, cfg, both_fits=True)
     spark = sources.installs.sparkSession
     targets = run_growth_targets(job, out_dir)
     scored_path = f"{out_dir}/scored_cohorts"
@@ -142,6 +142,7 @@ def forecast_backfill(
     """Rebuild the report for past run dates, each seeing only data known before it.
 
     Each run writes its own ``upload_date`` partition of one report table.
+    Revenue is read and summed per cohort and age once, for all run dates.
     Runs are independent, so up to ``parallel_runs`` are submitted at once;
     dynamic partition overwrite stages every write separately, so concurrent
     runs never see each other's files, and a failed run raises.
@@ -150,13 +151,15 @@ def forecast_backfill(
     out_dir = out_dir or run_dir(spark, "backfill")
     report_path = f"{out_dir}/report"
 
+    dates = list(run_dates or default_backfill_dates())
+    replay = past_jobs(sources, cfg, dates)
+
     def one(x: dt.date) -> None:
-        job = ForecastJob(sources.restricted_to(x), cfg.with_as_of(x))
+        job = replay[x]
         sinks.replace_report_partitions(
             job.report.select(*schemas.REPORT.fieldNames()), report_path, cfg.batch_rows, upload_dates=[x]
         )
 
-    dates = list(run_dates or default_backfill_dates())
     with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
         for f in [pool.submit(one, x) for x in dates]:
             f.result()
@@ -291,12 +294,8 @@ def top_campaigns_by_roas(spark: SparkSession, source_dir: str, cfg: RunConfig =
     )
 
 
-def weekly_network_group_report(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Report totals per install week, app, network group and day."""
-    rep = _job(spark, source_dir, cfg).report
-    return rep.groupBy(
-        week_start("install_date").alias("install_week"), "app_name", "network_group", "day"
-    ).agg(
+def _weekly_totals(report: DataFrame, by: str) -> DataFrame:
+    return report.groupBy(week_start("install_date").alias("install_week"), "app_name", by, "day").agg(
         F.count(F.lit(1)).alias("cohorts"), F.sum("cost").alias("cost"),
         F.sum("actual_cumulative_revenue").alias("actual"),
         F.sum("predicted_cumulative_revenue").alias("predicted"),
@@ -304,17 +303,14 @@ def weekly_network_group_report(spark: SparkSession, source_dir: str, cfg: RunCo
     )
 
 
+def weekly_network_group_report(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Report totals per install week, app, network group and day."""
+    return _weekly_totals(_job(spark, source_dir, cfg).report, "network_group")
+
+
 def campaign_type_report(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Report totals per install week, app, campaign type and day."""
-    rep = _job(spark, source_dir, cfg).report
-    return rep.groupBy(
-        week_start("install_date").alias("install_week"), "app_name", "campaign_type", "day"
-    ).agg(
-        F.count(F.lit(1)).alias("cohorts"), F.sum("cost").alias("cost"),
-        F.sum("actual_cumulative_revenue").alias("actual"),
-        F.sum("predicted_cumulative_revenue").alias("predicted"),
-        F.sum("target_cumulative_revenue").alias("target"),
-    )
+    return _weekly_totals(_job(spark, source_dir, cfg).report, "campaign_type")
 
 
 def forecast_accuracy_by_checkpoint(

@@ -11,13 +11,13 @@ from cohortcast import schemas
 from cohortcast.config import DEFAULT, RunConfig
 from cohortcast.functions import ratio
 from cohortcast.operators import targets
-from cohortcast.plans.job import ForecastJob
+from cohortcast.plans.job import ForecastJob, past_jobs
 from cohortcast.session import run_dir
 from cohortcast.sources import load_sources, sinks
 
 
-def _job(spark, source_dir, cfg) -> ForecastJob:
-    return ForecastJob.from_dir(spark, source_dir, cfg)
+def _job(spark, source_dir, cfg, both_fits: bool = False) -> ForecastJob:
+    return ForecastJob.from_dir(spark, source_dir, cfg, both_fits=both_fits)
 
 
 def mature_targets(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -79,12 +79,12 @@ def young_level(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT)
 
 def young_app_targets(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Young-app multipliers: level times the mature seasonal index."""
-    return _job(spark, source_dir, cfg).young_targets
+    return _job(spark, source_dir, cfg, both_fits=True).young_targets
 
 
 def all_targets(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Mature and young multipliers in one table."""
-    return _job(spark, source_dir, cfg).all_targets
+    return _job(spark, source_dir, cfg, both_fits=True).all_targets
 
 
 def decay_rate_by_segment(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -133,13 +133,13 @@ def run_growth_targets(job: ForecastJob, out_dir: str) -> DataFrame:
 
 def growth_targets_run(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
     """Targets-only run: multipliers for every app plus the young-fit snapshots."""
-    return run_growth_targets(_job(spark, source_dir, cfg), out_dir or run_dir(spark, "growth_targets"))
+    return run_growth_targets(_job(spark, source_dir, cfg, both_fits=True), out_dir or run_dir(spark, "growth_targets"))
 
 
 def targets_csv_snapshot(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
     """Write all targets as a headed CSV folder (replacing it) and read it back."""
     path = f"{out_dir or run_dir(spark, 'targets_csv')}/targets"
-    sinks.write_csv_snapshot(_job(spark, source_dir, cfg).all_targets, path)
+    sinks.write_csv_snapshot(_job(spark, source_dir, cfg, both_fits=True).all_targets, path)
     return sinks.read_csv_snapshot(spark, path, schemas.TARGETS)
 
 
@@ -152,8 +152,8 @@ def target_drift(
     The earlier run sees only the data known before its date.
     """
     src = load_sources(spark, source_dir)
-    old = ForecastJob(src.restricted_to(old_as_of), cfg.with_as_of(old_as_of)).all_targets
-    new = ForecastJob(src.restricted_to(new_as_of), cfg.with_as_of(new_as_of)).all_targets
+    jobs = past_jobs(src, cfg, [old_as_of, new_as_of])
+    old, new = jobs[old_as_of].all_targets, jobs[new_as_of].all_targets
     keys = ["install_week", "app_name", "platform", "tier", "day"]
     o = old.select(*[F.col(k).alias(f"o_{k}") for k in keys], F.col("growth").alias("growth_old"))
     n = new.select(*[F.col(k).alias(f"n_{k}") for k in keys], F.col("growth").alias("growth_new"))

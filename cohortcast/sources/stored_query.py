@@ -45,8 +45,14 @@ def campaign_checkpoint_query(
         "windowed": cfg.campaign_lookback is not None,
         "lookback_days": cfg.campaign_lookback or 0,
     }
+    # Array parameters are not pushed into a scan; the same lists as a filter on the table are.
+    listed = (
+        F.col("day").isin(list(cfg.checkpoints if checkpoints is None else checkpoints))
+        & F.col("app_name").isin(list(cfg.all_apps if apps is None else apps))
+        & F.col("platform").isin(list(cfg.platforms))
+    )
     tables = {
-        "attribution": sources.attribution,
+        "attribution": sources.attribution.filter(listed),
         "country_tiers": sources.country_tiers,
         "campaign_types": sources.campaign_types,
         "network_groups": sources.network_groups,

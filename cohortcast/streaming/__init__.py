@@ -4,6 +4,6 @@
   current from a stream of landed revenue files.
 - :mod:`cohortcast.streaming.daily_revenue` is a daily revenue
   stream that accepts rows up to a few days late.
-- :mod:`cohortcast.streaming.merge_table` merges daily load batches into a
+- :mod:`cohortcast.streaming.merge_table` adds daily load batches to a
   keyed table, idempotently.
 """

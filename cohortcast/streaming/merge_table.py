@@ -1,20 +1,15 @@
-"""A keyed cohort revenue table maintained by merging daily load batches.
+"""A keyed cohort revenue table that grows by one partial sum per load day.
 
-Layout under the table folder:
-
-- ``versions/v=N``  full copies of the table, one per merge
-- ``ledger``        one row per merged load day, with the version that holds it
-
-A merge adds the batch's per-key sums to the latest version, writes the
-result as a new version folder (never over an existing one) and only then
-records the batch's load days in the ledger.  Readers take the latest version named in the ledger, so a merge
-stopped before its ledger entry is invisible, and a load day already in the
-ledger is skipped when replayed: merging is idempotent.  The table is keyed
-by cohort and age, so its size follows the calendar, not the event volume.
+Each merge writes the sums of the load days it adds to a folder of its own
+and then records them in ``merged``.  The table is the sum of the recorded
+partials, so a merge stopped on the way changes nothing, and load days that
+are recorded are not merged again.  Partials are keyed by load day, cohort and
+age, so their size follows the calendar and not the number of events.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +18,14 @@ from pyspark.sql import functions as F
 from cohortcast.functions import epoch_day
 from cohortcast.streaming.common import COHORT_DAY, cohort_revenue_of, path_exists
 
-TABLE_DDL = "install_date DATE, app_name STRING, platform STRING, tier STRING, day INT, revenue DOUBLE, events BIGINT"
-LEDGER_DDL = "load_day DATE, version BIGINT"
+PARTIAL_DDL = (
+    "load_day DATE, install_date DATE, app_name STRING, platform STRING, tier STRING, day INT, revenue DOUBLE, events BIGINT"
+)
+MERGED_DDL = "before DATE, partial STRING"
 
 
-def load_day(ts_col: str = "loaded_at"):
-    """Calendar day (UTC) on which a row landed."""
-    return F.date_from_unix_date(epoch_day(ts_col))
+def _midnight(d: dt.date):
+    return F.lit(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc))
 
 
 class CohortRevenueTable:
@@ -37,54 +33,32 @@ class CohortRevenueTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @property
-    def _ledger(self) -> str:
-        return f"{self.path}/ledger"
-
-    def ledger(self) -> DataFrame:
-        if not path_exists(self.spark, self._ledger):
-            return self.spark.createDataFrame([], LEDGER_DDL)
-        return self.spark.read.schema(LEDGER_DDL).parquet(self._ledger)
-
-    def _latest_version(self) -> int | None:
-        row = self.ledger().agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
-
-    def _highest_folder(self) -> int:
-        """Highest version folder present, including ones a stopped merge left unrecorded."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/versions")
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return 0
-        names = [st.getPath().getName() for st in fs.listStatus(p)]
-        return max([int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()] or [0])
+    def merged(self) -> list:
+        """One record per merge: all load days before ``before`` are in the table since then."""
+        if not path_exists(self.spark, f"{self.path}/merged"):
+            return []
+        return self.spark.read.schema(MERGED_DDL).parquet(f"{self.path}/merged").orderBy("before").collect()
 
     def read(self) -> DataFrame:
-        v = self._latest_version()
-        if v is None:
-            return self.spark.createDataFrame([], TABLE_DDL)
-        return self.spark.read.schema(TABLE_DDL).parquet(f"{self.path}/versions/v={v}")
+        partials = [f"{self.path}/{m['partial']}" for m in self.merged()]
+        rows = self.spark.read.schema(PARTIAL_DDL).parquet(*partials) if partials else self.spark.createDataFrame([], PARTIAL_DDL)
+        return rows.groupBy(*COHORT_DAY).agg(F.sum("revenue").alias("revenue"), F.sum("events").alias("events"))
 
-    def merge(self, revenue_rows: DataFrame, paid_installs: DataFrame) -> int:
-        """Merge revenue rows (any number of load days) whose load day is not yet merged.
+    def merge(self, user_revenue: DataFrame, paid_installs: DataFrame, before: dt.date) -> None:
+        """Add the rows of all load days before ``before`` that are not merged yet.
 
-        Returns the number of newly merged load days.
+        A load day may be merged once it is over; rows of later days stay for
+        later merges.  The filter is on ``loaded_at`` itself, so that a daily
+        merge reads only the row groups of its day.
         """
-        rows = revenue_rows.withColumn("load_day", load_day())
-        fresh = rows.join(self.ledger().select("load_day"), "load_day", "left_anti")
-        days = fresh.select("load_day").distinct()
-        days_path = f"{self.path}/_pending/{uuid.uuid4().hex}"
-        days.write.mode("errorifexists").parquet(days_path)
-        pending = self.spark.read.parquet(days_path)
-        n = pending.count()
-        if n == 0:
-            return 0
-        batch = cohort_revenue_of(fresh.drop("load_day"), paid_installs)
-        merged = self.read().unionByName(batch).groupBy(*COHORT_DAY).agg(
-            F.sum("revenue").alias("revenue"), F.sum("events").alias("events")
-        )
-        v = max(self._latest_version() or 0, self._highest_folder()) + 1
-        merged.write.mode("errorifexists").parquet(f"{self.path}/versions/v={v}")
-        pending.select("load_day", F.lit(v).cast("long").alias("version")).write.mode("append").parquet(self._ledger)
-        return n
+        merged = self.merged()
+        rows = user_revenue.filter(F.col("loaded_at") < _midnight(before))
+        if merged:
+            if before <= merged[-1]["before"]:
+                return
+            rows = rows.filter(F.col("loaded_at") >= _midnight(merged[-1]["before"]))
+        partial = f"partial-{uuid.uuid4().hex}"
+        load_day = F.date_from_unix_date(epoch_day("loaded_at"))
+        sums = cohort_revenue_of(rows.withColumn("load_day", load_day), paid_installs, by=["load_day"])
+        sums.write.mode("errorifexists").parquet(f"{self.path}/{partial}")
+        self.spark.createDataFrame([(before, partial)], MERGED_DDL).coalesce(1).write.mode("append").parquet(f"{self.path}/merged")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortcast.plans import quality, report, revenue
+from cohortcast.plans import quality, report, revenue, stored
 from cohortcast.plans.job import ForecastJob
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -51,3 +51,19 @@ def test_no_single_partition_step_in_the_report(spark, data_root):
     assert windows
     for line in windows:
         assert "], [], [" not in line
+
+
+def test_report_reads_revenue_once(spark, data_root):
+    job = ForecastJob.from_dir(spark, f"{data_root}/sf0.001", both_fits=True)
+    for revenue_rows in (job.mature_revenue, job.recent_revenue):
+        assert "loaded_at" not in plan_text(revenue_rows) and "user_revenue" not in " ".join(revenue_rows.inputFiles())
+
+
+def test_campaign_feed_is_summed_before_the_lookups(spark, data_root):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    for job in (report.campaign_cohort_revenue, stored.bound_checkpoint_query):
+        df = job(spark, f"{data_root}/sf0.001")
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("campaign_type") < plan.index("Aggregate [install_date")
+        assert plan.count("Aggregate [") == 1
+        assert "In(app_name, [" in plan_text(df) and "In(day, [" in plan_text(df)

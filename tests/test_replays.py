@@ -11,6 +11,7 @@ from cohortcast.config import RunConfig
 from cohortcast.plans import report, targets
 from cohortcast.plans.job import ForecastJob
 from cohortcast.sources import load_sources
+from cohortcast.streaming.merge_table import CohortRevenueTable
 
 D = dt.date
 KEYS = ["install_date", "app_name", "platform", "tier", "source", "campaign", "campaign_type", "network_group",
@@ -125,3 +126,22 @@ def test_segment_decay_rates_are_means_of_curve_means(spark, data_root):
     assert len(j) == len(got) == len(want)
     for _, r in j.iterrows():
         assert r.decay_rate == pytest.approx(r["mean"], rel=1e-9) and r.curves == r["count"]
+
+
+def test_merges_add_each_load_day_once(spark, out_dir):
+    """Rows that land on a day still open are merged later, and repeated merges change nothing."""
+    at = lambda d, h: dt.datetime(2022, 5, d, h, tzinfo=dt.timezone.utc)
+    rows = [(1, dt.date(2022, 5, 1), 2.0, at(1, 9)), (1, dt.date(2022, 5, 1), 3.0, at(2, 9)), (1, dt.date(2022, 5, 1), 4.0, at(2, 20))]
+    schema = "install_pk bigint, date date, revenue double, loaded_at timestamp"
+    paid = spark.createDataFrame(
+        [(1, dt.date(2022, 5, 1), "a", "ios", None)],
+        "install_pk bigint, install_date date, app_name string, platform string, tier string",
+    )
+    table = CohortRevenueTable(spark, out_dir)
+    total = lambda: [(r["day"], r["revenue"], r["events"]) for r in table.read().collect()]
+    assert total() == []
+    table.merge(spark.createDataFrame(rows[:2], schema), paid, dt.date(2022, 5, 2))
+    assert total() == [(0, 2.0, 1)]
+    for _ in range(2):
+        table.merge(spark.createDataFrame(rows, schema), paid, dt.date(2022, 5, 3))
+        assert total() == [(0, 9.0, 3)]
