@@ -1,6 +1,6 @@
 """Library jobs by query name, for the tests (the same callables the entry points list)."""
 
-from cohortcast.plans import cohorts, incremental, quality, report, revenue, stored, targets
+from cohortcast.plans import cohorts, incremental, outlook, quality, report, revenue, stored, targets
 
 JOBS = {
     "dense_cumulative_curve": cohorts.dense_cumulative_curve,
@@ -66,4 +66,7 @@ JOBS = {
     "latest_forecast_per_cohort": report.latest_forecast_per_cohort,
     "campaign_type_report": report.campaign_type_report,
     "forecast_accuracy_by_checkpoint": report.forecast_accuracy_by_checkpoint,
+    "monthly_revenue_outlook": outlook.monthly_revenue_outlook,
+    "spend_coverage_audit": outlook.spend_coverage_audit,
+    "young_targets_by_segment": outlook.young_targets_by_segment,
 }
