@@ -18,6 +18,7 @@ from cohortcast.plans.job import ForecastJob, past_jobs
 from cohortcast.plans.targets import run_growth_targets
 from cohortcast.session import run_dir
 from cohortcast.sources import Sources, load_sources, sinks
+from cohortcast.sources.dated_parts import DatedParts
 
 
 def _job(spark, source_dir, cfg) -> ForecastJob:
@@ -166,6 +167,40 @@ def forecast_backfill(
     return sinks.read_report(spark, report_path, schemas.REPORT)
 
 
+def catch_up_report(
+    sources: Sources, table: DatedParts, run_date: dt.date, cfg: RunConfig = DEFAULT,
+    first_date: dt.date = dt.date(2022, 9, 5), parallel_runs: int = 3,
+) -> None:
+    """Add the reports of all Mondays from ``first_date`` to ``run_date`` that the table lacks.
+
+    Reports that are complete stay as they are.  A report is in the table as
+    a whole or not at all, so a start after a stop only adds what is missing.
+    """
+    scheduled = [first_date + dt.timedelta(weeks=i) for i in range((run_date - first_date).days // 7 + 1)]
+    done = table.recorded()
+    missing = [x for x in scheduled if x not in done]
+    if not missing:
+        return
+    jobs = past_jobs(sources, cfg, missing)
+    with ThreadPoolExecutor(max_workers=parallel_runs) as pool:
+        for f in [pool.submit(table.add, jobs[x].report.select(*schemas.REPORT.fieldNames()), x) for x in missing]:
+            f.result()
+
+
+def report_table_catch_up(
+    spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT, out_dir: str | None = None,
+    starts: Sequence[dt.date] = (dt.date(2022, 9, 19), dt.date(2022, 10, 17), dt.date(2022, 10, 31), dt.date(2022, 10, 31)),
+) -> DataFrame:
+    """One report table kept up to date by scheduled starts, some of them late or repeated.
+
+    Give the same ``out_dir`` to a later process to go on with its table.
+    """
+    path = f"{out_dir or run_dir(spark, 'report_table')}/report"
+    for run_date in starts:
+        catch_up_report(load_sources(spark, source_dir), DatedParts(spark, path, schemas.REPORT), run_date, cfg)
+    return DatedParts(spark, path, schemas.REPORT).read()
+
+
 def latest_forecast_per_cohort(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """From a report holding several run dates, the latest row per cohort and day."""
     rep = forecast_backfill(spark, source_dir, cfg)

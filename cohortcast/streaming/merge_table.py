@@ -1,27 +1,26 @@
 """A keyed cohort revenue table that grows by one partial sum per load day.
 
-Each merge writes the sums of the load days it adds to a folder of its own
-and then records them in ``merged``.  The table is the sum of the recorded
-partials, so a merge stopped on the way changes nothing, and load days that
-are recorded are not merged again.  Partials are keyed by load day, cohort and
-age, so their size follows the calendar and not the number of events.
+The table is the sum of its partials.  They are added in whole parts
+(:mod:`cohortcast.sources.dated_parts`), so a merge stopped on the way changes
+nothing, and load days that are recorded are not merged again.  Partials are
+keyed by load day, cohort and age, so their size follows the calendar and not
+the number of events.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions import epoch_day
-from cohortcast.streaming.common import COHORT_DAY, cohort_revenue_of, path_exists
+from cohortcast.sources.dated_parts import DatedParts
+from cohortcast.streaming.common import COHORT_DAY, cohort_revenue_of
 
 PARTIAL_DDL = (
     "load_day DATE, install_date DATE, app_name STRING, platform STRING, tier STRING, day INT, revenue DOUBLE, events BIGINT"
 )
-MERGED_DDL = "before DATE, partial STRING"
 
 
 def _midnight(d: dt.date):
@@ -29,20 +28,13 @@ def _midnight(d: dt.date):
 
 
 class CohortRevenueTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    """Parts are recorded under the date before which all load days are in the table."""
 
-    def merged(self) -> list:
-        """One record per merge: all load days before ``before`` are in the table since then."""
-        if not path_exists(self.spark, f"{self.path}/merged"):
-            return []
-        return self.spark.read.schema(MERGED_DDL).parquet(f"{self.path}/merged").orderBy("before").collect()
+    def __init__(self, spark: SparkSession, path: str):
+        self.partials = DatedParts(spark, path, PARTIAL_DDL)
 
     def read(self) -> DataFrame:
-        partials = [f"{self.path}/{m['partial']}" for m in self.merged()]
-        rows = self.spark.read.schema(PARTIAL_DDL).parquet(*partials) if partials else self.spark.createDataFrame([], PARTIAL_DDL)
-        return rows.groupBy(*COHORT_DAY).agg(F.sum("revenue").alias("revenue"), F.sum("events").alias("events"))
+        return self.partials.read().groupBy(*COHORT_DAY).agg(F.sum("revenue").alias("revenue"), F.sum("events").alias("events"))
 
     def merge(self, user_revenue: DataFrame, paid_installs: DataFrame, before: dt.date) -> None:
         """Add the rows of all load days before ``before`` that are not merged yet.
@@ -51,14 +43,11 @@ class CohortRevenueTable:
         later merges.  The filter is on ``loaded_at`` itself, so that a daily
         merge reads only the row groups of its day.
         """
-        merged = self.merged()
         rows = user_revenue.filter(F.col("loaded_at") < _midnight(before))
-        if merged:
-            if before <= merged[-1]["before"]:
+        merged_before = max(self.partials.recorded(), default=None)
+        if merged_before is not None:
+            if before <= merged_before:
                 return
-            rows = rows.filter(F.col("loaded_at") >= _midnight(merged[-1]["before"]))
-        partial = f"partial-{uuid.uuid4().hex}"
+            rows = rows.filter(F.col("loaded_at") >= _midnight(merged_before))
         load_day = F.date_from_unix_date(epoch_day("loaded_at"))
-        sums = cohort_revenue_of(rows.withColumn("load_day", load_day), paid_installs, by=["load_day"])
-        sums.write.mode("errorifexists").parquet(f"{self.path}/{partial}")
-        self.spark.createDataFrame([(before, partial)], MERGED_DDL).coalesce(1).write.mode("append").parquet(f"{self.path}/merged")
+        self.partials.add(cohort_revenue_of(rows.withColumn("load_day", load_day), paid_installs, by=["load_day"]), before)

@@ -66,6 +66,7 @@ JOBS = {
     "latest_forecast_per_cohort": report.latest_forecast_per_cohort,
     "campaign_type_report": report.campaign_type_report,
     "forecast_accuracy_by_checkpoint": report.forecast_accuracy_by_checkpoint,
+    "report_table_catch_up": report.report_table_catch_up,
     "monthly_revenue_outlook": outlook.monthly_revenue_outlook,
     "spend_coverage_audit": outlook.spend_coverage_audit,
     "young_targets_by_segment": outlook.young_targets_by_segment,
