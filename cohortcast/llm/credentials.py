@@ -31,10 +31,13 @@ KINDS = ("assign", "access", "hex", "entropy")
 #: Unbroken strings long enough for one window.
 WINDOW = 20
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
-#: Character classes: runs of their characters, and bits a character from which a window counts as random.
+#: Character classes: runs of their characters, and bits a character from which a window counts as random.  Of random
+#: windows in the alphabet of a class (16, 32 and 64 characters) one in 200 has less; with 36 characters they have more.
 CLASSES = (
-    (re.compile(r"[0-9a-f]{%d,}|[0-9A-F]{%d,}" % (WINDOW, WINDOW)), 3.0),
-    (re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW), 3.8),
+    (re.compile(r"[0-9a-f]{%d,}|[0-9A-F]{%d,}" % (WINDOW, WINDOW)), 2.82),
+    (re.compile(r"[a-z0-9]{%d,}" % WINDOW), 3.28),
+    (re.compile(r"[A-Z0-9]{%d,}" % WINDOW), 3.28),
+    (re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW), 3.6),
 )
 #: Harmless strings: those without a digit or without a letter, words joined by signs, UUIDs and placeholders.
 ALLOWED = re.compile(
@@ -82,12 +85,13 @@ def random_strings(text: str) -> list[Span]:
     for candidate in CANDIDATE.finditer(text):
         if ALLOWED.fullmatch(candidate[0]):
             continue
-        for characters, threshold in CLASSES:
-            stretches = [(run.start(), random_stretch(run[0], threshold)) for run in characters.finditer(candidate[0])]
-            hits = [(candidate.start() + at + s[0], candidate.start() + at + s[1]) for at, s in stretches if s]
-            if hits:
-                found.append((hits[0][0], 3, hits[-1][1]))
-                break
+        hits = [
+            (run.start() + stretch[0], run.start() + stretch[1])
+            for characters, threshold in CLASSES for run in characters.finditer(candidate[0])
+            if (stretch := random_stretch(run[0], threshold))
+        ]
+        if hits:
+            found.append((candidate.start() + min(hits)[0], 3, candidate.start() + max(end for _, end in hits)))
     return found
 
 
