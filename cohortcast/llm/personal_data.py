@@ -3,9 +3,9 @@
 Addresses and numbers are found by their form.  Removing them is not enough
 where other words reveal them: a name that hardly ever occurs without a certain
 phone number beside it discloses that number.  How strongly a word does so is
-estimated from the whole corpus, as the share of its documents in which it
-stands next to the protected value.  Words above the threshold are replaced
-too, wherever they occur.
+estimated from the whole corpus, as the share of its documents that have the
+protected value too, copies of a text counted once.  Words above the threshold
+are replaced too, wherever they occur.
 
 All of it is made of built-in column functions.
 """
@@ -40,13 +40,15 @@ CONDITIONS = {
 #: A text without this character has no match.
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
-#: Words on either side of a protected value that may disclose it.
+#: Words on either side of a protected value that make up its surroundings.
 NEIGHBOURS = 3
-#: A word discloses a value if it stands next to it in so many different surroundings at least,
+#: A word discloses a value if their common documents show the value in so many different surroundings at least,
 MIN_SURROUNDINGS = 3
-#: and in so large a share of the documents that have the word.
+#: and are so large a share of the documents that have the word.
 MIN_DISCLOSURE = 0.5
 _LETTER = r"[\p{L}\p{N}]"
+#: A word between white space, without the signs around it; hyphens and the like may stand inside.
+_WORD = rf"(?<!\S)[^\p{{L}}\p{{N}}\s]*+((?:{_LETTER}++|[_.%+\x27\u2019-]++(?={_LETTER}))++)[^\p{{L}}\p{{N}}\s]*+(?!\S)"
 
 
 def _matches(text: str, pattern: str) -> str:
@@ -70,30 +72,42 @@ def _base(kind: str) -> Column:
     return F.expr(f"if(contains(text, '{NEEDED[kind]}'), {found}, array())")
 
 
+def _words(text: str) -> str:
+    """SQL for the words of a text in lower case."""
+    return f"regexp_extract_all(lower({text}), r'{_WORD}', 1)"
+
+
 def disclosing_words(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Words that disclose a protected value: ``word``, ``disclosure`` and the documents that have them, ``doc_id``.
 
-    ``found`` has ``doc_id``, ``text`` and an array per kind of protected
-    values.  Copies of a passage count as one surrounding, so that copying
-    documents makes no word suspicious.
+    ``found`` has ``text`` and an array per kind of protected values.  Copies
+    of a text count once.  Copies of a passage count as one surrounding, so
+    that copying it into other documents makes no word suspicious.
     """
-    values = F.expr("concat(" + ", ".join(PATTERNS) + ")")
-    split_words = lambda text: f"filter(transform(split({text}, r'\\s+'), w -> regexp_replace(lower(w), r'^[^\\p{{L}}\\p{{N}}]+|[^\\p{{L}}\\p{{N}}]+$', '')), w -> w rlike r'^[\\p{{L}}\\p{{N}}_.%+-]{{3,}}$')"
-    near = (
-        found.select("doc_id", "text", F.explode(values).alias("m"))
-        .select("doc_id", F.lower("m.value").alias("value"), F.expr("substring(text, greatest(m.first - 79, 1), least(m.first, 80))").alias("left"), F.expr("substring(text, m.past + 1, 80)").alias("right"))
-        .select("doc_id", "value", F.expr(f"concat(slice(reverse({split_words('left')}), 1, {NEIGHBOURS}), slice({split_words('right')}, 1, {NEIGHBOURS}))").alias("words"))
-        .select("doc_id", "value", F.xxhash64("words").alias("surroundings"), F.explode(F.array_distinct("words")).alias("word"))
+    values = "concat(" + ", ".join(PATTERNS) + ")"
+    left, right = _words("substring(text, greatest(m.first - 79, 1), least(m.first, 80))"), _words("substring(text, m.past + 1, 80)")
+    surroundings = f"xxhash64(slice(reverse({left}), 1, {NEIGHBOURS}), slice({right}, 1, {NEIGHBOURS}))"
+    beside = materialize(
+        found.select(F.xxhash64("text").alias("copy"), "text", F.expr(f"explode({values})").alias("m"))
+        .select("copy", F.expr("lower(m.value)").alias("value"), F.expr(surroundings).alias("surroundings"))
+        .groupBy("copy", "value").agg(F.min("surroundings").alias("surroundings"))
     )
-    suspects = materialize(
-        near.groupBy("word", "value", "surroundings").agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("word", "value").agg(F.count("*").alias("beside")).filter(F.col("beside") >= MIN_SURROUNDINGS)
+    repeated = beside.groupBy("value", "surroundings").agg(F.count("*").alias("n")).groupBy("value").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_SURROUNDINGS)
+    beside = beside.join(repeated.select("value"), "value")
+    own_words = f"array_except({_words('text')}, flatten(transform({values}, m -> {_words('m.value')})))"  # parts of numbers are no words
+    suspects = (
+        found.select("text", F.expr(own_words).alias("words")).groupBy(F.xxhash64("text").alias("copy")).agg(F.any_value("words").alias("words"))
+        .join(beside, "copy").select("value", "surroundings", F.explode("words").alias("word"))
+        .groupBy("word", "value", "surroundings").agg(F.count("*").alias("n"))
+        .groupBy("word", "value").agg(F.sum("n").alias("beside"), F.count("*").alias("surroundings")).filter(F.col("surroundings") >= MIN_SURROUNDINGS)
         .groupBy("word").agg(F.max("beside").alias("beside"))
     )
-    words = docs.select("doc_id", F.explode(F.expr(f"array_distinct({split_words('text')})")).alias("word"))
-    having = materialize(words.join(suspects, "word"))
-    strength = having.groupBy("word").agg((F.max("beside") / F.count("*")).alias("disclosure")).filter(F.col("disclosure") >= MIN_DISCLOSURE)
-    return having.join(strength, "word").select("word", "disclosure", "doc_id")
+    each_word = F.explode(F.expr(f"array_distinct({_words('text')})")).alias("word")
+    having = docs.select("text").distinct().select(each_word).groupBy("word").agg(F.count("*").alias("having"))
+    strength = materialize(
+        having.join(suspects, "word").select("word", (F.col("beside") / F.col("having")).alias("disclosure")).filter(F.col("disclosure") >= MIN_DISCLOSURE)
+    )
+    return docs.select("doc_id", each_word).join(strength, "word").select("word", "disclosure", "doc_id")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
