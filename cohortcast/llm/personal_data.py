@@ -47,7 +47,7 @@ MIN_SURROUNDINGS = 3
 #: and are so large a share of the documents that have the word.
 MIN_DISCLOSURE = 0.5
 _LETTER = r"[\p{L}\p{N}]"
-#: A word between white space, without the signs around it; hyphens and the like may stand inside.
+#: A word between white space, without the signs around it; apostrophes, hyphens and the like may stand inside.
 _WORD = rf"(?<!\S)[^\p{{L}}\p{{N}}\s]*+((?:{_LETTER}++|[_.%+\x27\u2019-]++(?={_LETTER}))++)[^\p{{L}}\p{{N}}\s]*+(?!\S)"
 
 
@@ -124,7 +124,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = docs.select("*", *[_base(kind).alias(kind) for kind in PATTERNS])
     protected = found.filter(" or ".join(f"size({kind}) > 0" for kind in PATTERNS))
     words = disclosing_words(protected, docs).groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set("word")).alias("_words"))
-    pattern = rf"concat(r'(?i)(?<!{_LETTER})(?:\Q', array_join(_words, r'\E|\Q'), r'\E)(?!{_LETTER})')"
+    pattern = rf"concat(r'(?iu)(?<!{_LETTER})(?:\Q', array_join(_words, r'\E|\Q'), r'\E)(?!{_LETTER})')"
     values = "concat(" + ", ".join(PATTERNS) + ")"
     word = f"if(_words is null, array(), filter({_matches('text', pattern)}, w -> not exists({values}, m -> m.first < w.past and w.first < m.past)))"
     return found.join(words, found["doc_id"] == words["_id"], "left").withColumn("word", F.expr(word)).drop("_id", "_words")
