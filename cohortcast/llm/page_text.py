@@ -5,8 +5,9 @@ sections: the elements that hold its text, in page order.  The streams of a
 host are aligned one after the other into a wrapper, a regular expression
 without alternatives: a section that some pages lack is optional, one that
 occurs several times in a row is repeated, and text that differs between pages
-is a slot.  The slot that holds most of the host's text is its article; what is
-the same on all pages, or stands in parts that never hold an article, is not.
+is a slot.  The slots together are the article, on pages with an article or main
+element those inside it; what is the same on different pages, or stands in parts
+that never hold an article, is not.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -105,8 +106,8 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-#: A part of a wrapper: path, digest of its text ("" for a slot), characters seen, optional, repeated.
-Part = tuple[str, str, int, bool, bool]
+#: A part of a wrapper: path, digest of its text ("" if it differs), digest of its page ("" if different pages have it), optional, repeated.
+Part = tuple[str, str, str, bool, bool]
 
 
 def page_stream(blocks: list[Block]) -> list[Part]:
@@ -117,11 +118,13 @@ def page_stream(blocks: list[Block]) -> list[Part]:
             parts[-1][1].append(text)
         else:
             parts.append([path, [text]])
-    return _folded([(path, xxhash.xxh3_64_hexdigest("\n".join(t)), sum(map(len, t)), False, False) for path, t in parts])
+    digests = [(path, xxhash.xxh3_64_hexdigest("\n".join(t))) for path, t in parts]
+    page = xxhash.xxh3_64_hexdigest(repr([d for d in digests if not _holds_no_article(d[0])]))
+    return _folded([(path, digest, page, False, False) for path, digest in digests])
 
 
 def _joined(a: Part, b: Part, repeated: bool = False) -> Part:
-    return a[0], a[1] if a[1] == b[1] else "", a[2] + b[2], a[3] or b[3], a[4] or b[4] or repeated
+    return a[0], a[1] if a[1] == b[1] else "", a[2] if a[2] == b[2] else "", a[3] or b[3], a[4] or b[4] or repeated
 
 
 def _folded(parts: list[Part]) -> list[Part]:
@@ -155,26 +158,20 @@ def align(wrapper: list[Part], other: list[Part]) -> list[Part]:
     return _folded(merged)
 
 
-def article_section(wrapper: list[Part]) -> str | None:
-    """Path of the section with the article: the slot with most text, inside an article element if there is one."""
-    usable = [p for p in wrapper if not _holds_no_article(p[0])]
-    marked = [p for p in usable if any(part.partition(".")[0] in ARTICLE for part in p[0].split("/"))]
-    usable = marked or usable
-    sizes: dict[str, int] = {}
-    for path, _, chars, _, _ in [p for p in usable if not p[1]] or usable:
-        sizes[path] = sizes.get(path, 0) + chars
-    return max(sizes, key=lambda path: (sizes[path], path)) if sizes else None
+def article_sections(wrapper: list[Part]) -> list[str]:
+    """Paths of all sections that may hold article text: those whose text is not the same on different pages."""
+    sections: dict[str, Part] = {}
+    for part in wrapper:
+        sections[part[0]] = _joined(sections[part[0]], part) if part[0] in sections else part
+    return [path for path, digest, page, _, _ in sections.values() if not (digest and not page) and not _holds_no_article(path)]
 
 
-def main_text(page: str, section: str | None) -> str:
-    """Blocks of the page in its host's article section; a page without that section is judged by itself."""
+def main_text(page: str, sections: Collection[str]) -> str:
+    """Blocks of the page in its host's article sections; a page without any of them is judged by itself."""
     blocks = page_blocks(page)
-    inside = lambda path, top: path == top or path.startswith(f"{top}/")
-    if section is None or not any(inside(path, section) for path, _ in blocks):
-        section = article_section(page_stream(blocks))
-    if section is None:
-        return ""
-    return "\n".join(text for path, text in blocks if inside(path, section) and not _holds_no_article(path))
+    found = [b for b in blocks if b[0] in sections] or [b for b in blocks if not _holds_no_article(b[0])]
+    marked = [b for b in found if any(part.partition(".")[0] in ARTICLE for part in b[0].split("/"))]
+    return "\n".join(text for _, text in marked or found)
 
 
 def _host(url: Column) -> Column:
@@ -222,17 +219,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"host": batch["host"], "section": [article_section(list(map(tuple, json.loads(w)))) for w in batch["wrapper"]]})
+            yield pd.DataFrame({"host": batch["host"], "sections": [json.dumps(article_sections(json.loads(w))) for w in batch["wrapper"]]})
 
-    sections = materialize(map_batches(infer_wrappers(pages), choose, "host string, section string"))
+    sections = materialize(map_batches(infer_wrappers(pages), choose, "host string, sections string"))
 
     @F.pandas_udf("string")
-    def text_of(html_text: pd.Series, section: pd.Series) -> pd.Series:
-        return pd.Series([main_text(page, s or None) for page, s in zip(html_text, section)], dtype=object)
+    def text_of(html_text: pd.Series, sections: pd.Series) -> pd.Series:
+        return pd.Series([main_text(page, set(json.loads(s or "[]"))) for page, s in zip(html_text, sections)], dtype=object)
 
     return (
         pages.join(sections, "host", "left")
-        .select("page_id", "url", text_of("html", "section").alias("text"))
+        .select("page_id", "url", text_of("html", "sections").alias("text"))
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )
 
