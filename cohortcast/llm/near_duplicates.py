@@ -103,15 +103,15 @@ def _likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     for rows in whole_cells(batches, "band"):
         values = np.frombuffer(b"".join(rows["values"]), np.uint8).reshape(len(rows), -1)
-        ids, component, at = (rows[c].to_numpy() for c in ("a", "component", "at"))
+        bands = np.stack(rows["bands"])
+        ids, component, band = (rows[c].to_numpy() for c in ("a", "component", "band"))
         found = []
         for a, b in cell_pairs(rows, "band"):
             apart = component[a] != component[b]
             a, b = a[apart], b[apart]
-            equal = values[a] == values[b]
-            likely = equal.mean(axis=1) >= MIN_EQUAL_VALUES
-            a, b, equal = a[likely], b[likely], equal[likely]
-            first = equal.reshape(len(a), 2 * PERMUTATIONS // BAND_VALUES, BAND_VALUES).all(axis=2).argmax(axis=1) == at[a]
+            likely = (values[a] == values[b]).mean(axis=1) >= MIN_EQUAL_VALUES
+            a, b = a[likely], b[likely]
+            first = bands[a, (bands[a] == bands[b]).argmax(axis=1)] == band[a]
             found.append(np.stack([ids[a[first]], ids[b[first]]], axis=1))
         pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
         yield pd.DataFrame({"a": pairs.max(axis=1), "b": pairs.min(axis=1)}).drop_duplicates()
@@ -162,12 +162,12 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     signed = materialize(_signatures(docs))
     classes = signed.filter("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("a"), F.any_value("bands").alias("bands"), F.any_value("values").alias("values"))
     classes = materialize(classes)
-    members = classes.select("a", F.posexplode("bands").alias("at", "band"))
+    members = classes.select("a", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     members = materialize(members.join(shared, "band"))
 
     central = members.groupBy("a").agg(F.sum("size").alias("near"))
-    members = members.select("a", "at", "band").join(central, "a")
+    members = members.select("a", "band").join(central, "a")
     centres = members.groupBy("band").agg(F.max(F.struct("near", "a")).alias("centre"))
     nearest = materialize(
         members.join(centres, "band").filter("a != centre.a").groupBy("a", "centre").agg(F.count("*").alias("bands"))
@@ -176,11 +176,11 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     links = materialize(_confirmed(nearest, docs))
     found = materialize(connected_components(links))
 
-    grouped = members.join(found, members["a"] == found["id"], "left").select("band", "at", "a", F.coalesce("component", "a").alias("component"))
+    grouped = members.join(found, members["a"] == found["id"], "left").select("band", "a", F.coalesce("component", "a").alias("component"))
     sizes = grouped.groupBy("band", "component").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
     open_members = in_blocks(grouped.join(largest, "band"), "band", "a", F.col("component") != F.col("largest"))
-    cells = by_cell(open_members.select("band", "at", "a", "component", "block", "low", "high").join(classes.select("a", "values"), "a"), "band")
+    cells = by_cell(open_members.select("band", "a", "component", "block", "low", "high").join(classes.select("a", "bands", "values"), "a"), "band")
     likely = materialize(map_batches(cells, _likely_pairs, "a long, b long").distinct())
     more = _confirmed(likely, docs)
 
