@@ -34,28 +34,31 @@ def _line_sets(docs: DataFrame) -> DataFrame:
         .withColumn("content", F.expr(r"btrim(content, ' \t\r\u000b\u000c')")).filter("content != ''")
         .withColumn("words", F.expr(f"transform(split(content, r'{_SPACE}'), w -> xxhash64(w))"))
         .select("doc_id", "line", F.expr(
-            f"if(size(words) < {SHINGLE_WORDS}, array(hash(words)),"
-            f" array_distinct(transform(slice(words, 1, size(words) - {SHINGLE_WORDS - 1}), (w, i) -> hash(w, {following}))))"
+            f"if(size(words) < {SHINGLE_WORDS}, array(xxhash64(words)),"
+            f" array_distinct(transform(slice(words, 1, size(words) - {SHINGLE_WORDS - 1}), (w, i) -> xxhash64(w, {following}))))"
         ).alias("shingles"))
     )
 
 
 def _rarity(lines: DataFrame) -> str:
-    """SQL for a number that puts shingle ``s`` in order: first by the number of lines with shingles of its hash class, then by itself."""
+    """SQL for a number that puts shingle ``s`` in order: first by the number of lines with shingles of its hash class, then by its low 32 bits."""
     first = [0] * RARITY_CLASSES
     shingle_class = F.expr(f"shingle & {RARITY_CLASSES - 1}").alias("class")
     for row in lines.select(F.explode("shingles").alias("shingle")).groupBy(shingle_class).count().collect():  # a row per class
-        first[row["class"]] = (min(row["count"], 2**31 - 2) << 32) + 2**31
-    return f"coalesce(element_at(cast(split('{','.join(map(str, first))}', ',') as array<bigint>), (s & {RARITY_CLASSES - 1}) + 1) + s, 0L)"
+        first[row["class"]] = min(row["count"], 2**31 - 2) << 32
+    return f"coalesce(element_at(cast(split('{','.join(map(str, first))}', ',') as array<bigint>), int(s & {RARITY_CLASSES - 1}) + 1) + (s & 4294967295), 0L)"
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    """The first line of each distinct set: ``doc_id``, ``line``, its number of shingles ``n`` and the ``leading`` ones, rare ones first."""
+    """The first line of each distinct set: ``doc_id``, ``line``, its number of shingles ``n`` and the ``leading`` ones, rare ones first.
+
+    Leading shingles only find candidates, so 32 bits of each are enough.
+    """
     ordered = F.expr(f"sort_array(transform(shingles, s -> {_rarity(lines)}))")
     return (
-        lines.select("doc_id", "line", F.size("shingles").alias("n"), ordered.alias("ordered"))
+        lines.select("doc_id", "line", F.size("shingles").alias("n"), F.sort_array("shingles").alias("whole"), ordered.alias("ordered"))
         .select(
-            F.struct("doc_id", "line").alias("id"), "n", F.xxhash64("ordered").alias("k"), F.xxhash64(F.lit(1), "ordered").alias("l"),
+            F.struct("doc_id", "line").alias("id"), "n", F.xxhash64("whole").alias("k"), F.xxhash64(F.lit(1), "whole").alias("l"),
             F.expr("transform(slice(ordered, 1, n - ceil(3 * n / 4) + 1), s -> int((s & 4294967295) - 2147483648))").alias("leading"),
         )
         .groupBy("k", "l").agg(F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("leading").alias("leading"))
@@ -90,7 +93,7 @@ def kept_lines(docs: DataFrame) -> DataFrame:
         leading.join(repeated.hint("shuffle_hash"), "shingle")
         .select("shingle", "size", F.struct("doc_id", "line").alias("id"), F.expr("int(shiftright(place, 32))").alias("n"), F.expr("int(place & 2147483647)").alias("at"))
     )
-    firsts = shared.groupBy("shingle").agg(F.min("id").alias("first"), F.min_by(F.struct("n", "at"), "id").alias("_of"))
+    firsts = shared.groupBy("shingle").agg(F.min("id").alias("first"), F.min_by(F.struct("n", "at"), F.struct("id", "at")).alias("_of"))
     compared = shared.select("id.doc_id", "id.line").distinct()
     lines = materialize(lines.join(compared, ["doc_id", "line"], "left_semi").select(F.struct("doc_id", "line").alias("id"), "shingles"))
     reachable = f"{LENGTH_RATIO} and {SHARED.format(shared='least(n - at, m - there)')}"
