@@ -3,8 +3,8 @@
 A k-mer of characters is a closed syncmer if the smallest of its inner s-mers
 lies at one of its ends.  Whether it is one depends on the k-mer alone and not
 on its surroundings, so texts that share a passage share its anchors, wherever
-the passage stands.  The fingerprint keeps the anchors with the smallest
-hashes, and where they lie.
+the passage stands.  The fingerprint keeps all anchors, and where they lie, so
+that it grows with the text and short passages of long texts are found too.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from .common import map_batches, read_table
 
 #: Characters of a k-mer and of its inner substrings.
 K, S = 16, 5
-#: Anchors in a fingerprint at most.
-ANCHORS = 64
+#: Characters of texts whose fingerprints are returned together, about.
+RETURNED_CHARS = 2_000_000
 #: Documents that one slice of the id range holds, about; slices at most.
 SLICE_ROWS, MAX_SLICES = 5_000, 10_000
 
@@ -37,7 +37,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def anchors(text: str) -> Anchors:
-    """Hashes of the chosen anchors, ascending, and their first positions (code points).
+    """Hashes of the distinct anchors, ascending, and their first positions (code points).
 
     A text shorter than a k-mer is one anchor as a whole, an empty one has none.
     """
@@ -60,7 +60,7 @@ def anchors(text: str) -> Anchors:
     parts = [inner[at + i] * power for i, power in zip((0, S, 2 * S, width - 1), _POWERS)]
     hashes = (_mixed(parts[0] + parts[1] + parts[2] + parts[3]) >> np.uint64(32)).astype(np.uint32)
     hashes, where = np.unique(hashes, return_index=True)
-    return hashes[:ANCHORS], at[where[:ANCHORS]].astype(np.uint32)
+    return hashes, at[where].astype(np.uint32)
 
 
 def fingerprint(found: Anchors) -> str:
@@ -69,18 +69,16 @@ def fingerprint(found: Anchors) -> str:
 
 
 def likeness(a: Anchors, b: Anchors) -> float:
-    """Estimated share of all anchors of two texts that lie in both at the same distance from each other.
+    """Share of all anchors of two texts that lie in both at the same distance from each other.
 
-    Of the smallest hashes of both together, those count that occur in both
-    and are shifted alike: by the shift that most of them have.
+    Those count that occur in both and are shifted alike: by the shift that
+    most of them have.
     """
     if not len(a[0]) or not len(b[0]):
         return float(len(a[0]) == len(b[0]))
-    smallest = np.union1d(a[0], b[0])[:ANCHORS]
     both, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    known = both <= smallest[-1]
-    shifts = a[1][i][known].astype(np.int64) - b[1][j][known]
-    return float(np.unique(shifts, return_counts=True)[1].max() / len(smallest)) if len(shifts) else 0.0
+    shifts = a[1][i].astype(np.int64) - b[1][j]
+    return float(np.unique(shifts, return_counts=True)[1].max() / (len(a[0]) + len(b[0]) - len(both))) if len(both) else 0.0
 
 
 def _slices(docs: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
@@ -143,15 +141,20 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     )
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["_key", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
         last = None
         for batch in batches:
-            out = []
+            out, chars = [], 0
             for key, text, part, ahead in batch.itertuples(index=False):
                 found = anchors(text)
                 if last and last[2] == part:
                     out.append(_compared(last[0], last[1], last[3], text, found))
                 last = None if ahead else (key, text, part, found)
-            yield pd.DataFrame(out, columns=["_key", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+                chars += len(text)
+                if chars > RETURNED_CHARS:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, chars = [], 0
+            yield pd.DataFrame(out, columns=columns)
 
     schema = "_key long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     result = map_batches(ordered, read, schema)
