@@ -49,26 +49,27 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     )
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 7, carried: tuple[str, ...] = ()) -> DataFrame:
     """How much of each document the mix takes; one row for each row of ``docs``.
 
     ``docs`` has ``doc_id``, ``source`` and ``text``; other columns are
-    ignored.  Returns ``doc_id``, ``size`` (words), ``source_size``,
+    ignored, but those named in ``carried`` are returned too.  Returns ``doc_id``, ``size`` (words), ``source_size``,
     ``target`` (both of its source), ``taken`` (words in the mix, repeats
     counted) and ``finish`` (virtual finish time of its first turn, NULL for a
     source that is due nothing).  Only the document at which a source reaches
     its target is taken in part.  A missing or empty text has size 0 and gives
     nothing; rows without a source form a source of their own, the last one.
-    The shuffle is a hash of the id, so reruns agree; repeated rows take their
-    turns one after the other.
+    The shuffle is a hash of the id, or of the text if there is none, so reruns
+    agree; repeated rows take their turns one after the other.
     """
-    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    shuffled = F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("text"))).alias("_shuffled")
+    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), shuffled, *carried))
     targets = source_targets(sized, weights, max_repeats)
     keyed = sized.select(
         "doc_id", "size", F.coalesce("source", F.lit("")).alias("_source"), F.col("source").isNull().alias("_none"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("_shuffled"),
+        "_shuffled", *carried,
     )
-    queued = running_total(keyed, ["_source", "_none"], "_shuffled", ["doc_id", "size"], "size", "_before")
+    queued = running_total(keyed, ["_source", "_none"], "_shuffled", ["doc_id", "size", *carried], "size", "_before")
     due = targets.select(
         F.coalesce("source", F.lit("")).alias("_source"), F.col("source").isNull().alias("_none"), "source_size", "target",
     )
@@ -79,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
     ]
     return queued.join(due, ["_source", "_none"]).select(
         "doc_id", "size", "source_size", "target", sum(turns[1:], turns[0]).cast("long").alias("taken"),
-        F.when(F.col("target") > 0, (F.col("_before") + F.col("size")) / F.col("target")).alias("finish"),
+        F.when(F.col("target") > 0, (F.col("_before") + F.col("size")) / F.col("target")).alias("finish"), *carried,
     )
 
 
@@ -87,19 +88,22 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix in the order of their turns, with the columns of ``docs``.
 
     A document occurs once for each time the mix takes at least half of it.
-    Ids tell documents apart, so repeated ids are expected to have been removed.
+    Rows are numbered first, so those without an id or with a repeated one
+    count as documents of their own.
     """
+    columns = docs.columns
+    docs = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
     turns = F.round(F.col("taken") / F.col("size")).cast("int")
     plan = (
-        mix_sources(docs).filter(F.col("size") > 0)
+        mix_sources(docs, carried=("_row",)).filter(F.col("size") > 0)
         .withColumn("_turns", turns).filter(F.col("_turns") > 0)
         .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_turns"))))
-        .select(F.col("doc_id").alias("_id"), (F.col("finish") + (F.col("_turn") - 1) * F.col("source_size") / F.col("target")).alias("_time"))
+        .select("_row", (F.col("finish") + (F.col("_turn") - 1) * F.col("source_size") / F.col("target")).alias("_time"))
     )
     return (
-        docs.join(plan, docs["doc_id"] == plan["_id"])
-        .repartitionByRange("_time").sortWithinPartitions("_time", "_id")
-        .select(*[docs[c] for c in docs.columns])
+        docs.join(plan, "_row")
+        .repartitionByRange("_time").sortWithinPartitions("_time", "doc_id")
+        .select(*columns)
     )
 
 

@@ -195,9 +195,18 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, with all columns; rows without an id stay."""
-    gone = link_near_duplicates(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("_id"))
-    return docs.join(gone, docs["doc_id"] == gone["_id"], "left_anti")
+    """One document of each group of near copies, with all columns; rows without an id stay.
+
+    Of rows that repeat an id the first text in code point order stays.
+    """
+    gone = materialize(link_near_duplicates(docs).filter(~F.col("kept")).select("doc_id"))
+    repeated = materialize(docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("_rows")).filter("_rows > 1").select("doc_id"))
+    row = F.struct(*[docs[c] for c in docs.columns])
+    first = (
+        docs.join(repeated, "doc_id", "left_semi").join(gone, "doc_id", "left_anti")
+        .groupBy("doc_id").agg(F.min_by(row, F.struct("text", F.to_json(row))).alias("_first")).select("_first.*")
+    )
+    return docs.join(gone.union(repeated), "doc_id", "left_anti").select(*docs.columns).union(first)
 
 
 def link_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
