@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -82,52 +83,50 @@ def scored_campaign_cohorts(spark: SparkSession, source_dir: str, cfg: RunConfig
 
 # --- the scheduled run -------------------------------------------------------
 
-def run_forecast(sources: Sources, cfg: RunConfig, out_dir: str, report_path: str, replace: bool = False) -> DataFrame:
-    """One scheduled run: targets, scoring and the report write.
+def run_forecast(sources: Sources, cfg: RunConfig, out_dir: str) -> DataFrame:
+    """One scheduled run: checks all sources, writes the targets and the scored cohorts, returns the report rows.
 
     The targets are written first and read back for scoring, which cuts the
     lineage: a lost executor during scoring recomputes from the written
-    targets, not from the raw sources.  With ``replace`` the run replaces its
-    own ``upload_date`` partition (rerun or resume); otherwise it appends.
-    Returns the rows of this run's partition, read back.
+    targets, not from the raw sources.
     """
-    job = ForecastJob(sources, cfg, both_fits=True)
-    spark = sources.installs.sparkSession
+    job = ForecastJob(sources.check(), cfg, both_fits=True)
     targets = run_growth_targets(job, out_dir)
     scored_path = f"{out_dir}/scored_cohorts"
     sinks.write_table(job.scored_with(targets), scored_path)
-    scored = spark.read.parquet(scored_path)
+    scored = sources.spark.read.parquet(scored_path)
     sinks.write_csv_snapshot(scored, f"{out_dir}/scored_cohorts_csv")
-    report = forecast.report_rows(scored, cfg).select(*schemas.REPORT.fieldNames())
-    if replace:
-        sinks.replace_report_partitions(report, report_path, cfg.batch_rows, upload_dates=[cfg.as_of])
-    else:
-        sinks.append_report(report, report_path, cfg.batch_rows, upload_dates=[cfg.as_of])
-    return sinks.read_report(spark, report_path, schemas.REPORT, cfg.as_of)
+    return forecast.report_rows(scored, cfg).select(*schemas.REPORT.fieldNames())
 
 
 def roi_forecast_run(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
-    """The whole scheduled run; returns the report rows it appended.
+    """The whole scheduled run; returns the report rows it appended."""
+    out_dir = out_dir or run_dir(spark, "roi_forecast")
+    report = run_forecast(load_sources(spark, source_dir), cfg, out_dir)
+    sinks.append_report(report, f"{out_dir}/report", cfg.batch_rows, upload_dates=[cfg.as_of])
+    return sinks.read_report(spark, f"{out_dir}/report", schemas.REPORT, cfg.as_of)
+
+
+def rerun_forecast(sources: Sources, table: DatedParts, cfg: RunConfig, out_dir: str) -> None:
+    """Run for an as_of whose report the table may hold already; this run's rows take its place.
 
-    Reading the sources checks their schemas, so a bad source fails the run
-    before anything is written.
+    Snapshots go to a new folder under ``out_dir``, so any process can rerun
+    what another one ran, finished or not.
     """
-    sources = load_sources(spark, source_dir)
-    out_dir = out_dir or run_dir(spark, "roi_forecast")
-    return run_forecast(sources, cfg, out_dir, f"{out_dir}/report")
+    report = run_forecast(sources, cfg, f"{out_dir}/run-{cfg.as_of}-{uuid.uuid4().hex[:12]}")
+    table.add(report, cfg.as_of, cfg.batch_rows)
 
 
 def roi_forecast_rerun(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
-    """Run for an as_of, then run again for the same as_of replacing its partition.
+    """Run for an as_of, then run again for the same as_of, as a scheduler does after a stop or failure.
 
-    The second run is what a scheduler does after a stop or failure; the
-    report ends with exactly one copy of the run's rows.
+    The report ends with exactly the rows of the second run.
     """
-    sources = load_sources(spark, source_dir)
     out_dir = out_dir or run_dir(spark, "roi_forecast_rerun")
-    report_path = f"{out_dir}/report"
-    run_forecast(sources, cfg, f"{out_dir}/first", report_path)
-    return run_forecast(sources, cfg, f"{out_dir}/again", report_path, replace=True)
+    table = DatedParts(spark, f"{out_dir}/report", schemas.REPORT)
+    for _ in range(2):
+        rerun_forecast(load_sources(spark, source_dir), table, cfg, out_dir)
+    return table.read().filter(F.col("upload_date") == F.lit(cfg.as_of))
 
 
 def default_backfill_dates() -> list[dt.date]:
@@ -229,15 +228,20 @@ def forecast_backtest(
     """
     sources = load_sources(spark, source_dir)
     pred_job = ForecastJob(sources.restricted_to(predicted_at), cfg.with_as_of(predicted_at))
+    later = ForecastJob(sources, replace(cfg, campaign_lookback=None)).campaign_revenue
+    return compare_with_actuals(pred_job.scored, later, cfg)
+
+
+def compare_with_actuals(scored: DataFrame, later: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Predictions of scored cohorts at checkpoints beyond their latest actual, with what ``later`` campaign revenue shows there."""
     match = ["install_date", "app_name", "platform", "tier", "source", "campaign", "network_group", "campaign_type"]
     day, _ = forecast.latest_checkpoint_cols(cfg.checkpoints)
-    scored = pred_job.scored.filter(F.col(f"day_{cfg.horizon}_predicted_cumulative_revenue").isNotNull())
+    scored = scored.filter(F.col(f"day_{cfg.horizon}_predicted_cumulative_revenue").isNotNull())
     rows = [
         F.struct(F.lit(d).alias("day"), F.col(f"day_{d}_predicted_cumulative_revenue").alias("predicted"))
         for d in cfg.checkpoints
     ]
     pred = scored.select(*match, day.alias("_m"), F.inline(F.array(*rows))).filter(F.col("day") > F.col("_m"))
-    later = ForecastJob(sources, replace(cfg, campaign_lookback=None)).campaign_revenue
     act = later.select(*[F.col(c).alias(f"a_{c}") for c in match], F.col("day").alias("a_day"),
                        F.col("revenue_cumulative").alias("actual"))
     cond = pred["day"] == act["a_day"]

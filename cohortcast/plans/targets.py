@@ -116,7 +116,7 @@ def run_growth_targets(job: ForecastJob, out_dir: str) -> DataFrame:
     headed CSV: completed young curves, young multipliers, decay diagnostics
     and rate, the anchor join and the targets.
     """
-    spark = job.src.installs.sparkSession
+    spark = job.src.spark
     y = job.young
     for name, df in (
         ("completed_young_curves", y.completed),

@@ -11,8 +11,7 @@ Only the footer/catalog schema is consulted for the check; no data is read.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,23 +102,37 @@ def read_source(
     return conform(lower_case_columns(df), schema, name, keep_order=keep_order)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The six inputs of a forecast run."""
+    """The six inputs of a forecast run: ``sources.installs`` and so on.
 
-    installs: DataFrame
-    user_revenue: DataFrame
-    attribution: DataFrame
-    country_tiers: DataFrame
-    campaign_types: DataFrame
-    network_groups: DataFrame
+    A table is opened and its schema checked when it is first used, so a job
+    touches only the tables that it needs.
+    """
+
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+        self.spark, self._open_table = spark, open_table
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in schemas.SOURCES:
+            raise AttributeError(name)
+        table = self._open_table(name)
+        setattr(self, name, table)
+        return table
+
+    def check(self) -> "Sources":
+        """Open all tables now, so that a bad one fails the run before it writes anything."""
+        for name in schemas.SOURCES:
+            getattr(self, name)
+        return self
 
     def restricted_to(self, as_of) -> "Sources":
         """What was known before ``as_of``: feed rows whose age had completed
         and revenue earned before that day.  Used to replay past runs."""
-        att = self.attribution.filter(F.date_add("install_date", F.col("day")) < F.lit(as_of))
-        rev = self.user_revenue.filter(F.col("date") < F.lit(as_of))
-        return Sources(self.installs, rev, att, self.country_tiers, self.campaign_types, self.network_groups)
+        known = {
+            "attribution": F.date_add("install_date", F.col("day")) < F.lit(as_of),
+            "user_revenue": F.col("date") < F.lit(as_of),
+        }
+        return Sources(self.spark, lambda name: getattr(self, name).filter(known.get(name, F.lit(True))))
 
 
 def source_location(base_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -129,11 +142,10 @@ def source_location(base_dir: str, name: str, fmt: str = "parquet") -> str:
 def load_sources(
     spark: SparkSession, base_dir: str, fmt: str = "parquet", options: Mapping[str, str] | None = None,
 ) -> Sources:
-    """Read the six source tables stored as ``{base_dir}/{name}.{fmt}``.
+    """The six source tables stored as ``{base_dir}/{name}.{fmt}``.
 
-    Files are listed afresh on every call, so a job sees all that has landed by then.
+    Files are listed afresh for every call, so a job sees all that has landed by then.
     """
-    return Sources(**{
-        name: read_source(spark, source_location(base_dir, name, fmt), schema, name=name, fmt=fmt, options=options)
-        for name, schema in schemas.SOURCES.items()
-    })
+    return Sources(spark, lambda name: read_source(
+        spark, source_location(base_dir, name, fmt), schemas.SOURCES[name], name=name, fmt=fmt, options=options
+    ))

@@ -4,7 +4,8 @@ The table is the sum of its partials.  They are added in whole parts
 (:mod:`cohortcast.sources.dated_parts`), so a merge stopped on the way changes
 nothing, and load days that are recorded are not merged again.  Partials are
 keyed by load day, cohort and age, so their size follows the calendar and not
-the number of events.
+the number of events.  Merges that overlap in time may both hold a load day; it
+is then read from the earlier of their parts alone.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from cohortcast.sources.dated_parts import DatedParts
 from cohortcast.streaming.common import COHORT_DAY, cohort_revenue_of
 
 PARTIAL_DDL = (
-    "load_day DATE, install_date DATE, app_name STRING, platform STRING, tier STRING, day INT, revenue DOUBLE, events BIGINT"
+    "merged_before DATE, load_day DATE, install_date DATE, app_name STRING, platform STRING, tier STRING, day INT, revenue DOUBLE, events BIGINT"
 )
 
 
@@ -31,10 +32,14 @@ class CohortRevenueTable:
     """Parts are recorded under the date before which all load days are in the table."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.partials = DatedParts(spark, path, PARTIAL_DDL)
 
     def read(self) -> DataFrame:
-        return self.partials.read().groupBy(*COHORT_DAY).agg(F.sum("revenue").alias("revenue"), F.sum("events").alias("events"))
+        dates = sorted(self.partials.recorded())
+        since = self.spark.createDataFrame(list(zip(dates, [dt.date(1, 1, 1), *dates])), "merged_before DATE, since DATE")  # a row per part
+        own = self.partials.read().join(since, "merged_before").filter("load_day >= since")
+        return own.groupBy(*COHORT_DAY).agg(F.sum("revenue").alias("revenue"), F.sum("events").alias("events"))
 
     def merge(self, user_revenue: DataFrame, paid_installs: DataFrame, before: dt.date) -> None:
         """Add the rows of all load days before ``before`` that are not merged yet.
@@ -50,4 +55,5 @@ class CohortRevenueTable:
                 return
             rows = rows.filter(F.col("loaded_at") >= _midnight(merged_before))
         load_day = F.date_from_unix_date(epoch_day("loaded_at"))
-        self.partials.add(cohort_revenue_of(rows.withColumn("load_day", load_day), paid_installs, by=["load_day"]), before)
+        sums = cohort_revenue_of(rows.withColumn("load_day", load_day), paid_installs, by=["load_day"])
+        self.partials.add(sums.withColumn("merged_before", F.lit(before)), before)

@@ -1,6 +1,6 @@
 """Library jobs by query name, for the tests (the same callables the entry points list)."""
 
-from cohortcast.plans import cohorts, incremental, outlook, quality, report, revenue, stored, targets
+from cohortcast.plans import cohorts, incremental, outlook, quality, report, revenue, stored, targets, trust
 
 JOBS = {
     "dense_cumulative_curve": cohorts.dense_cumulative_curve,
@@ -70,4 +70,7 @@ JOBS = {
     "monthly_revenue_outlook": outlook.monthly_revenue_outlook,
     "spend_coverage_audit": outlook.spend_coverage_audit,
     "young_targets_by_segment": outlook.young_targets_by_segment,
+    "forecast_range": trust.forecast_range,
+    "forecast_change_explained": trust.forecast_change_explained,
+    "calibration_month_search": trust.calibration_month_search,
 }
