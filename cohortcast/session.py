@@ -9,8 +9,10 @@ and single-machine use); a cluster session must name a shared folder.
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +53,13 @@ def materialize(df):
     path = f"{run_dir(spark, 'intermediate')}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def send_package(spark: SparkSession) -> None:
+    """Send this package to the executors, which need not have it installed, for functions that run there."""
+    context = spark.sparkContext
+    package = Path(__file__).parent
+    if package.is_dir() and not getattr(context, "_cohortcast_sent", False):
+        archive = f"{tempfile.mkdtemp(prefix='cohortcast-')}/{package.name}"
+        context.addPyFile(shutil.make_archive(archive, "zip", package.parent, package.name))
+        context._cohortcast_sent = True

@@ -1,6 +1,6 @@
 """Library jobs by query name, for the tests (the same callables the entry points list)."""
 
-from cohortcast.plans import cohorts, incremental, outlook, quality, report, revenue, stored, targets, trust
+from cohortcast.plans import budget, cohorts, completion, incremental, outlook, quality, report, revenue, stored, targets, trust
 
 JOBS = {
     "dense_cumulative_curve": cohorts.dense_cumulative_curve,
@@ -73,4 +73,10 @@ JOBS = {
     "forecast_range": trust.forecast_range,
     "forecast_change_explained": trust.forecast_change_explained,
     "calibration_month_search": trust.calibration_month_search,
+    "late_revenue_completion": completion.late_revenue_completion,
+    "young_curve_forecast": completion.young_curve_forecast,
+    "budget_split": budget.budget_split,
+    "install_value_forecast": budget.install_value_forecast,
+    "install_value_errors": budget.install_value_errors,
+    "campaign_lookup_repair": budget.campaign_lookup_repair,
 }
