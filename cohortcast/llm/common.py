@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
 import time
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortcast import session
+from cohortcast.session import send_package
 
 __all__ = ["map_batches", "materialize", "read_table", "running_total", "send_package", "word_count", "WORD"]
 
@@ -38,16 +36,6 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def send_package(spark: SparkSession) -> None:
-    """Send this package to the executors, which need not have it installed."""
-    context = spark.sparkContext
-    package = Path(__file__).parents[1]
-    if package.is_dir() and not getattr(context, "_cohortcast_sent", False):
-        archive = f"{tempfile.mkdtemp(prefix='cohortcast-')}/{package.name}"
-        context.addPyFile(shutil.make_archive(archive, "zip", package.parent, package.name))
-        context._cohortcast_sent = True
-
-
 def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``rows.mapInPandas``, with this package at hand on the executors."""
     send_package(rows.sparkSession)
