@@ -69,6 +69,39 @@ def _holds_no_article(path: str) -> bool:
     return False
 
 
+def _without_layout_names(blocks: list[Block]) -> list[Block]:
+    """Take names like ``no-sidebar`` or ``has-comments`` from elements that hold the page itself.
+
+    A name that merely contains the name of a side part does not make one of an
+    element with more than half of the page's text, unless the page's article
+    or main element lies elsewhere.
+    """
+    split = [(path.split("/") if path else [], len(text)) for path, text in blocks]
+    tags = [[part.partition(".")[0] for part in parts] for parts, _ in split]
+    has_article = any(t in ARTICLE for own in tags for t in own)
+    held: dict[tuple[str, ...], list[int]] = {}
+    for (parts, size), own in zip(split, tags):
+        for i, part in enumerate(parts):
+            if NO_ARTICLE_NAMES.search(part.partition(".")[2]):
+                counts = held.setdefault(tuple(parts[: i + 1]), [0, 0])
+                counts[0] += size
+                counts[1] += any(t in ARTICLE for t in own[i:])
+    most = sum(size for _, size in split) / 2
+    outer = {path for path, (size, articles) in held.items() if size > most and (articles or not has_article)}
+    if not outer:
+        return blocks
+
+    def plain(part: str) -> str:
+        tag, _, names = part.partition(".")
+        kept = [n for n in names.split() if not NO_ARTICLE_NAMES.search(n) or NO_ARTICLE_NAMES.fullmatch(n)]
+        return ".".join([tag, " ".join(kept)]) if kept else tag
+
+    return [
+        ("/".join(plain(part) if tuple(parts[: i + 1]) in outer else part for i, part in enumerate(parts)), text)
+        for (parts, _), (_, text) in zip(split, blocks)
+    ]
+
+
 def page_blocks(page: str) -> list[Block]:
     """Text blocks in page order, each with the path of the section it stands in."""
     blocks: list[Block] = []
@@ -103,7 +136,7 @@ def page_blocks(page: str) -> list[Block]:
         stack.append((tag, _section(tag, m[4])))
     text.append(page[at:])
     close_block()
-    return blocks
+    return _without_layout_names(blocks)
 
 
 #: A part of a wrapper: path, digest of its text ("" if it differs), digest of its page ("" if different pages have it), optional, repeated.
