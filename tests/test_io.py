@@ -9,6 +9,7 @@ from cohortcast import schemas
 from cohortcast.config import RunConfig
 from cohortcast.plans import report, targets
 from cohortcast.sources import SchemaMismatch, load_sources, read_source, sinks
+from cohortcast.sources.dated_parts import DatedParts
 from cohortcast.sources.stored_query import campaign_checkpoint_query
 
 D = dt.date
@@ -102,11 +103,30 @@ def test_replace_partition_keeps_other_dates_and_survives_a_failed_write(spark,
 
 def test_rerun_leaves_one_copy(spark, data_root, out_dir):
     once = report.forecast_report(spark, f"{data_root}/sf0.01")
-    again = report.roi_forecast_rerun(spark, f"{data_root}/sf0.01", out_dir=out_dir)
-    assert again.count() == once.count()
+    for _ in range(2):  # a later process may use the same folder
+        again = report.roi_forecast_rerun(spark, f"{data_root}/sf0.01", out_dir=out_dir)
+        sinks._OWNED.clear()
+    assert again.count() == once.count() > 0
     assert again.exceptAll(once).count() == 0
 
 
+def test_newest_part_of_a_date_counts_even_if_empty(spark, out_dir):
+    table = DatedParts(spark, f"{out_dir}/t", "id BIGINT")
+    ids = lambda: sorted(r["id"] for r in table.read().collect())
+    for rows, expected in ((5, [0, 1, 2, 3, 4, 7]), (0, [7]), (2, [0, 1, 7])):
+        table.add(spark.range(rows), D(2022, 11, 1))
+        table.add(spark.range(7, 8), D(2022, 10, 31))
+        assert ids() == expected
+
+
+def test_sources_are_opened_when_used(spark, out_dir):
+    spark.createDataFrame([("US", "T1")], schemas.COUNTRY_TIERS).write.parquet(f"{out_dir}/country_tiers.parquet")
+    sources = load_sources(spark, out_dir)
+    assert sources.country_tiers.count() == 1
+    with pytest.raises(Exception, match="installs"):
+        sources.check()
+
+
 def test_never_replaces_data_written_elsewhere(spark, tmp_path):
     foreign = str(tmp_path / "someone_elses")
     spark.range(3).write.parquet(foreign)

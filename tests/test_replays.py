@@ -145,3 +145,17 @@ def test_merges_add_each_load_day_once(spark, out_dir):
     for _ in range(2):
         table.merge(spark.createDataFrame(rows, schema), paid, dt.date(2022, 5, 3))
         assert total() == [(0, 9.0, 3)]
+
+
+def test_overlapping_merges_count_a_load_day_once(spark, out_dir):
+    """Two processes start from the same record and merge days that overlap."""
+    at = lambda d: dt.datetime(2022, 5, d, 9, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(1, D(2022, 5, 1), float(d), at(d)) for d in (1, 2, 3)], "install_pk bigint, date date, revenue double, loaded_at timestamp")
+    paid = spark.createDataFrame([(1, D(2022, 5, 1), "a", "ios", None)], "install_pk bigint, install_date date, app_name string, platform string, tier string")
+    one, other = CohortRevenueTable(spark, out_dir), CohortRevenueTable(spark, out_dir)
+    one.merge(rows, paid, D(2022, 5, 2))
+    record = one.partials.recorded()
+    other.partials.recorded = lambda: record  # what the second process saw before the first one wrote
+    one.merge(rows, paid, D(2022, 5, 3))
+    other.merge(rows, paid, D(2022, 5, 4))
+    assert [(r["revenue"], r["events"]) for r in one.read().collect()] == [(6.0, 3)]
