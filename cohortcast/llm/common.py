@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortcast import session
 from cohortcast.session import send_package
 
-__all__ = ["map_batches", "materialize", "read_table", "running_total", "send_package", "word_count", "WORD"]
+__all__ = ["discard", "map_batches", "materialize", "read_table", "running_total", "send_package", "word_count", "WORD"]
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,13 +25,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     which are asked for here, so that a job of many steps needs disk for one
     step at a time.
     """
-    written = session.materialize(rows)
+    folder = session.run_dir(rows.sparkSession, "intermediate")
+    rows.write.mode("errorifexists").parquet(folder)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    written.own_folder = folder
     for _ in range(2):
         rows.sparkSession.sparkContext._jvm.System.gc()
         time.sleep(0.3)
     return written
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`materialize` wrote in this run and that nothing reads any more."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(table.own_folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 

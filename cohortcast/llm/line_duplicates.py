@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import materialize, read_table
+from .common import discard, materialize, read_table
 
 SHINGLE_WORDS = 5
 #: Similarity 3/4; the sets of two lines of m and n shingles then share at least 3/7 of m + n.
@@ -26,13 +26,19 @@ RARITY_CLASSES = 262_144
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _line_sets(docs: DataFrame) -> DataFrame:
-    """Every line with words: ``doc_id``, ``line`` (from 0), ``shingles``."""
-    following = ", ".join(f"words[i + {k}]" for k in range(1, SHINGLE_WORDS))
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line with words: ``doc_id``, ``line`` (from 0), ``content``."""
     return (
         docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "content"))
         .withColumn("content", F.expr(r"btrim(content, ' \t\r\u000b\u000c')")).filter("content != ''")
-        .withColumn("words", F.expr(f"transform(split(content, r'{_SPACE}'), w -> xxhash64(w))"))
+    )
+
+
+def _with_shingles(lines: DataFrame) -> DataFrame:
+    """``lines`` with their set of ``shingles`` in place of the content."""
+    following = ", ".join(f"words[i + {k}]" for k in range(1, SHINGLE_WORDS))
+    return (
+        lines.withColumn("words", F.expr(f"transform(split(content, r'{_SPACE}'), w -> xxhash64(w))"))
         .select("doc_id", "line", F.expr(
             f"if(size(words) < {SHINGLE_WORDS}, array(xxhash64(words)),"
             f" array_distinct(transform(slice(words, 1, size(words) - {SHINGLE_WORDS - 1}), (w, i) -> xxhash64(w, {following}))))"
@@ -41,10 +47,13 @@ def _line_sets(docs: DataFrame) -> DataFrame:
 
 
 def _rarity(lines: DataFrame) -> str:
-    """SQL for a number that puts shingle ``s`` in order: first by the number of lines with shingles of its hash class, then by its low 32 bits."""
+    """SQL for a number that puts shingle ``s`` in order: first by the number of lines with shingles of its hash class, then by its low 32 bits.
+
+    No set is empty; a plain explode would make all sets a second time to check that.
+    """
     first = [0] * RARITY_CLASSES
     shingle_class = F.expr(f"shingle & {RARITY_CLASSES - 1}").alias("class")
-    for row in lines.select(F.explode("shingles").alias("shingle")).groupBy(shingle_class).count().collect():  # a row per class
+    for row in lines.select(F.explode_outer("shingles").alias("shingle")).groupBy(shingle_class).count().collect():  # a row per class
         first[row["class"]] = min(row["count"], 2**31 - 2) << 32
     return f"coalesce(element_at(cast(split('{','.join(map(str, first))}', ',') as array<bigint>), int(s & {RARITY_CLASSES - 1}) + 1) + (s & 4294967295), 0L)"
 
@@ -81,9 +90,11 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     others are compared with the first line that shares one of their leading
     shingles, and only lines that do not match it with all earlier ones, so
     that a large group of similar lines costs one comparison for each.
+
+    The sets of all lines take more room than the texts, so they are made anew
+    where they are needed and only those of lines to compare are written.
     """
-    lines = materialize(_line_sets(docs))
-    first_lines = materialize(_first_lines(lines))
+    first_lines = materialize(_first_lines(_with_shingles(_lines(docs))))
     leading = (
         first_lines.select("doc_id", "line", "n", F.posexplode("leading").alias("at", "shingle"))
         .select("doc_id", "line", F.expr("shiftleft(bigint(n), 32) + at").alias("place"), "shingle")  # narrow rows: there are many
@@ -93,9 +104,11 @@ def kept_lines(docs: DataFrame) -> DataFrame:
         leading.join(repeated.hint("shuffle_hash"), "shingle")
         .select("shingle", "size", F.struct("doc_id", "line").alias("id"), F.expr("int(shiftright(place, 32))").alias("n"), F.expr("int(place & 2147483647)").alias("at"))
     )
+    discard(repeated)
     firsts = shared.groupBy("shingle").agg(F.min("id").alias("first"), F.min_by(F.struct("n", "at"), F.struct("id", "at")).alias("_of"))
     compared = shared.select("id.doc_id", "id.line").distinct()
-    lines = materialize(lines.join(compared, ["doc_id", "line"], "left_semi").select(F.struct("doc_id", "line").alias("id"), "shingles"))
+    lines = _with_shingles(_lines(docs).join(compared, ["doc_id", "line"], "left_semi"))
+    lines = materialize(lines.select(F.struct("doc_id", "line").alias("id"), "shingles"))
     reachable = f"{LENGTH_RATIO} and {SHARED.format(shared='least(n - at, m - there)')}"
 
     nearest = shared.join(firsts, "shingle").filter("id != first").withColumns({"m": F.col("_of.n"), "there": F.col("_of.at")}).filter(reachable)
@@ -103,19 +116,25 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     still = shared.filter("size > 2").join(matched, "id", "left_anti").join(firsts, "shingle").select("shingle", "id", "n", "at", "first")
     earlier = shared.select("shingle", F.col("id").alias("other"), F.col("n").alias("m"), F.col("at").alias("there"))
     pairs = still.join(earlier, "shingle").filter(f"other < id and other != first and {reachable}").select("id", "other").distinct()
-    also = materialize(_similar(materialize(pairs), lines).select("id"))
-    return first_lines.select("doc_id", "line").join(matched.union(also).select("id.doc_id", "id.line").distinct(), ["doc_id", "line"], "left_anti")
+    pairs = materialize(pairs)
+    also = materialize(_similar(pairs, lines).select("id"))
+    discard(shared, lines, pairs)
+    repeats = matched.union(also).select("id.doc_id", "id.line").distinct()
+    kept = materialize(first_lines.select("doc_id", "line").join(repeats, ["doc_id", "line"], "left_anti"))
+    discard(first_lines, matched, also)
+    return kept
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with lines removed that match an earlier line of any document.
 
     ``docs`` has ``doc_id`` and ``text``; all columns are kept, and
-    ``lines_removed`` is added.  Blank lines stay, as do texts of rows without
+    ``lines_removed`` is added, in place of a column of that name.  Blank lines stay, as do texts of rows without
     an id, and missing and empty texts.  Rows that repeat an id count as one
     document and keep the same lines.  A document that repeats others as a
     whole is left with an empty text.
     """
+    docs = docs.drop("lines_removed")
     keyed = docs.filter("doc_id is not null and text is not null")
     kept = kept_lines(keyed.select("doc_id", "text")).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("line").alias("_kept"))
     rest = F.expr(rf"""filter(split(text, '\n'), (content, i) -> array_contains(_kept, i) or btrim(content, ' \t\r\u000b\u000c') = '')""")
@@ -131,8 +150,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
 def unrepeated_documents(docs: DataFrame) -> DataFrame:
     """Documents without their repeated lines, with the columns of ``docs``; those left without any words go."""
-    cleaned = without_repeated_lines(docs)
-    return cleaned.filter(r"lines_removed = 0 or text rlike '[^\\x20\\x09-\\x0D]'").select(*docs.columns)
+    whole = F.struct(*docs.columns).alias("whole")  # so that no column of the table can clash with an added one
+    cleaned = without_repeated_lines(docs.select("doc_id", "text", whole))
+    return cleaned.filter(r"lines_removed = 0 or text rlike '[^\\x20\\x09-\\x0D]'").select(
+        *[F.col("text") if c == "text" else F.col("whole").getField(c).alias(c) for c in docs.columns]
+    )
 
 
 def clean_corpus_lines(spark: SparkSession, source_dir: str) -> DataFrame:
