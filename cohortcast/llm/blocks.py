@@ -19,17 +19,18 @@ BLOCK = 256
 CELL = ["low", "high"]
 
 
-def in_blocks(members: DataFrame, key: str, member: str, leading: Column | None = None) -> DataFrame:
+def in_blocks(members: DataFrame, key: str, member: str, leading: Column | None = None, weight: Column | None = None) -> DataFrame:
     """Give every row of a group of two or more its ``block`` and a copy for each cell (``low``, ``high``) it is in.
 
     ``key`` names the group and ``member`` tells its rows apart.  With
-    ``leading``, only pairs with at least one leading row meet.
+    ``leading``, only pairs with at least one leading row meet.  A row takes
+    the room of ``weight`` members in its block, one by default.
     """
-    members = members.withColumn("_leads", F.lit(True) if leading is None else leading)
+    members = members.withColumns({"_leads": F.lit(True) if leading is None else leading, "_weight": F.lit(1) if weight is None else weight})
     sizes = (
-        members.groupBy(key).agg(F.count_if("_leads").alias("_leading"), F.count("*").alias("_size"))
+        members.groupBy(key).agg(F.expr("sum(_weight) filter (where _leads)").alias("_leading"), F.sum("_weight").alias("_all"), F.count("*").alias("_size"))
         .filter("_leading > 0 and _size > 1")
-        .select(key, F.expr(f"int(ceil(_leading / {BLOCK}))").alias("_first"), F.expr(f"int(ceil((_size - _leading) / {BLOCK}))").alias("_rest"))
+        .select(key, F.expr(f"int(ceil(_leading / {BLOCK}))").alias("_first"), F.expr(f"int(ceil((_all - _leading) / {BLOCK}))").alias("_rest"))
     )
     place = F.xxhash64(member)
     return (
@@ -37,7 +38,7 @@ def in_blocks(members: DataFrame, key: str, member: str, leading: Column | None
         .withColumn("block", F.when(F.col("_leads"), F.pmod(place, "_first")).otherwise(F.col("_first") + F.pmod(place, F.greatest("_rest", F.lit(1)))).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.when(F.col("_leads"), F.col("_first") + F.col("_rest") - 1).otherwise(F.col("_first") - 1))))
         .withColumns({"low": F.least("block", "_other"), "high": F.greatest("block", "_other")})
-        .drop("_leads", "_first", "_rest", "_other")
+        .drop("_leads", "_weight", "_first", "_rest", "_other")
     )
 
 
