@@ -3,8 +3,8 @@
 Some secrets give themselves away by what stands before them or by their
 alphabet.  For the rest a window slides over every long unbroken string and
 keeps the Shannon entropy of the characters in it, by character class; a string
-that stays near random anywhere is reported unless the allow-list knows its
-form as harmless.
+that is near random anywhere is reported unless the allow-list knows that part
+of it as harmless.
 """
 
 from __future__ import annotations
@@ -39,11 +39,13 @@ CLASSES = (
     (re.compile(r"[A-Z0-9]{%d,}" % WINDOW), 3.28),
     (re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW), 3.6),
 )
-#: Harmless strings: those without a digit or without a letter, words joined by signs, UUIDs and placeholders.
-ALLOWED = re.compile(
-    r"[^0-9]+|[^A-Za-z]+|(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+(?:[A-Za-z]+|[0-9]+))*"
-    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|.*(?:EXAMPLE|example|x{6}|X{6}|0{8}|1234567).*"
-)
+#: Harmless strings: those without a digit or without a letter, and words joined by signs.
+ALLOWED = re.compile(r"[^0-9]+|[^A-Za-z]+|[+/_=-]*(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+(?:[A-Za-z]+|[0-9]+))*[+/_=-]*")
+#: Harmless parts of a string, which say nothing about the rest of it: UUIDs, sample keys of manuals, and unbroken
+#: stretches of letters and digits with a placeholder in them.
+ALLOWED_PART = re.compile(r"(?<![0-9a-f])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-f])|[A-Za-z0-9+/]{30}EXAMPLEKEY")
+STRETCH = re.compile(r"[A-Za-z0-9]+")
+PLACEHOLDER = re.compile(r"EXAMPLE|example|x{6}|X{6}|0{8}|1234567")
 
 _TERMS = [0.0, *(n * log2(n) for n in range(1, WINDOW + 2))]
 Span = tuple[int, int, int]
@@ -79,19 +81,31 @@ def known_secrets(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _suspect_parts(candidate: str) -> Iterator[tuple[int, str]]:
+    """What lies between the harmless parts of a string, if it fills a window, with its start."""
+    harmless = [m.span() for m in ALLOWED_PART.finditer(candidate)]
+    if PLACEHOLDER.search(candidate):
+        harmless += [m.span() for m in STRETCH.finditer(candidate) if PLACEHOLDER.search(m[0])]
+    at = 0
+    for start, end in [*sorted(harmless), (len(candidate), len(candidate))]:
+        if start - at >= WINDOW and not ALLOWED.fullmatch(candidate, at, start):
+            yield at, candidate[at:start]
+        at = max(at, end)
+
+
 def random_strings(text: str) -> list[Span]:
     """Strings that look random and that the allow-list doesn't know: (start, kind, end)."""
     found = []
     for candidate in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(candidate[0]):
-            continue
-        hits = [
-            (run.start() + stretch[0], run.start() + stretch[1])
-            for characters, threshold in CLASSES for run in characters.finditer(candidate[0])
-            if (stretch := random_stretch(run[0], threshold))
-        ]
-        if hits:
-            found.append((candidate.start() + min(hits)[0], 3, candidate.start() + max(end for _, end in hits)))
+        for at, part in _suspect_parts(candidate[0]):
+            hits = [
+                (run.start() + stretch[0], run.start() + stretch[1])
+                for characters, threshold in CLASSES for run in characters.finditer(part)
+                if (stretch := random_stretch(run[0], threshold))
+            ]
+            if hits:
+                at += candidate.start()
+                found.append((at + min(hits)[0], 3, at + max(end for _, end in hits)))
     return found
 
 
