@@ -10,6 +10,7 @@ that it grows with the text and short passages of long texts are found too.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,16 +70,29 @@ def fingerprint(found: Anchors) -> str:
 
 
 def likeness(a: Anchors, b: Anchors) -> float:
-    """Share of all anchors of two texts that lie in both at the same distance from each other.
+    """Share of all anchors of two texts that both have in the same order.
 
-    Those count that occur in both and are shifted alike: by the shift that
-    most of them have.
+    These are the longest chain of common anchors whose positions rise in both
+    texts, so a passage that is inserted or cut costs no more than its own
+    anchors and those across its edges.
     """
     if not len(a[0]) or not len(b[0]):
         return float(len(a[0]) == len(b[0]))
     both, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shifts = a[1][i].astype(np.int64) - b[1][j]
-    return float(np.unique(shifts, return_counts=True)[1].max() / (len(a[0]) + len(b[0]) - len(both))) if len(both) else 0.0
+    return _longest_rise(b[1][j][np.argsort(a[1][i])]) / (len(a[0]) + len(b[0]) - len(both))
+
+
+def _longest_rise(positions: np.ndarray) -> int:
+    """Length of the longest rising subsequence of distinct positions."""
+    if (positions[1:] > positions[:-1]).all():
+        return len(positions)
+    ends: list[int] = []  # the least end of a chain of each length
+    for position in positions.tolist():
+        if not ends or position > ends[-1]:
+            ends.append(position)
+        else:
+            ends[bisect_left(ends, position)] = position
+    return len(ends)
 
 
 def _slices(docs: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
