@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 
 from .common import map_batches, materialize, read_table
 
-#: Comments, elements whose content is no text, declarations and tags.
+#: Comments, elements whose content is no text, declarations and tags.  A tag that is not closed ends where the next one
+#: starts, and nothing is read twice, so broken pages take no longer than others.
+_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'"<>])*+"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|$)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)({_ATTRIBUTES})(?:>|(?=<)|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -51,6 +53,8 @@ NO_ARTICLE_NAMES = re.compile(
     r"related|recommended|newsletter|subscribe|signup|login|search|widget|pagination|complementary|contentinfo)(?:$|[\s_-])", re.I,
 )
 ARTICLE = ("article", "main")
+#: Elements inside each other; deeper ones count as neighbours, as in browsers, so that unclosed ones don't pile up.
+MAX_DEPTH = 128
 Block = tuple[str, str]
 
 
@@ -76,6 +80,9 @@ def _without_layout_names(blocks: list[Block]) -> list[Block]:
     element with more than half of the page's text, unless the page's article
     or main element lies elsewhere.
     """
+    parts_found = {part for path in {path for path, _ in blocks} for part in path.split("/")}
+    if not any(NO_ARTICLE_NAMES.search(part.partition(".")[2]) for part in parts_found):
+        return blocks
     split = [(path.split("/") if path else [], len(text)) for path, text in blocks]
     tags = [[part.partition(".")[0] for part in parts] for parts, _ in split]
     has_article = any(t in ARTICLE for own in tags for t in own)
@@ -133,6 +140,7 @@ def page_blocks(page: str) -> list[Block]:
             last = len(open_tags) - 1 - open_tags[::-1].index(tag)
             if all(t in CLOSED_BY_NEXT for t in open_tags[last:]):
                 del stack[last:]
+        del stack[MAX_DEPTH - 1 :]
         stack.append((tag, _section(tag, m[4])))
     text.append(page[at:])
     close_block()
