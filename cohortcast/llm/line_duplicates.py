@@ -11,7 +11,7 @@ All of it is made of built-in column functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import discard, materialize, read_table
@@ -19,18 +19,16 @@ from .common import discard, materialize, read_table
 SHINGLE_WORDS = 5
 #: Similarity 3/4; the sets of two lines of m and n shingles then share at least 3/7 of m + n.
 LENGTH_RATIO, SHARED = "3 * greatest(n, m) <= 4 * least(n, m)", "7 * ({shared}) >= 3 * (n + m)"
-#: Lines are counted for each hash class of shingles.  A shingle that repeats stands out from its class's chance company,
-#: which varies little, so the number itself is the measure and not its magnitude.
-RARITY_CLASSES = 262_144
-
-_SPACE = r"[\x20\x09-\x0D]+"
+#: Shingles are counted by hash class to tell which ones are frequent.  16 classes, 4 bits each, share a number.
+CLASSES = 262_144
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with words: ``doc_id``, ``line`` (from 0), ``content``."""
+    """Every line with words: ``doc_id``, ``line`` (from 0), ``content`` with single spaces between words."""
+    spaced = F.expr(r"if(text rlike r'[\t\x0B-\r]|  ', regexp_replace(text, r'[ \t\x0B-\r]+', ' '), text)")
     return (
-        docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "content"))
-        .withColumn("content", F.expr(r"btrim(content, ' \t\r\u000b\u000c')")).filter("content != ''")
+        docs.withColumn("text", F.lower("text")).select("doc_id", F.posexplode(F.split(spaced, "\n")).alias("line", "content"))
+        .withColumn("content", F.trim("content")).filter("content != ''")
     )
 
 
@@ -38,7 +36,7 @@ def _with_shingles(lines: DataFrame) -> DataFrame:
     """``lines`` with their set of ``shingles`` in place of the content."""
     following = ", ".join(f"words[i + {k}]" for k in range(1, SHINGLE_WORDS))
     return (
-        lines.withColumn("words", F.expr(f"transform(split(content, r'{_SPACE}'), w -> xxhash64(w))"))
+        lines.withColumn("words", F.split("content", " "))  # a single character needs no regular expression
         .select("doc_id", "line", F.expr(
             f"if(size(words) < {SHINGLE_WORDS}, array(xxhash64(words)),"
             f" array_distinct(transform(slice(words, 1, size(words) - {SHINGLE_WORDS - 1}), (w, i) -> xxhash64(w, {following}))))"
@@ -46,32 +44,54 @@ def _with_shingles(lines: DataFrame) -> DataFrame:
     )
 
 
-def _rarity(lines: DataFrame) -> str:
-    """SQL for a number that puts shingle ``s`` in order: first by the number of lines with shingles of its hash class, then by its low 32 bits.
-
-    No set is empty; a plain explode would make all sets a second time to check that.
-    """
-    first = [0] * RARITY_CLASSES
-    shingle_class = F.expr(f"shingle & {RARITY_CLASSES - 1}").alias("class")
-    for row in lines.select(F.explode_outer("shingles").alias("shingle")).groupBy(shingle_class).count().collect():  # a row per class
-        first[row["class"]] = min(row["count"], 2**31 - 2) << 32
-    return f"coalesce(element_at(cast(split('{','.join(map(str, first))}', ',') as array<bigint>), int(s & {RARITY_CLASSES - 1}) + 1) + (s & 4294967295), 0L)"
-
-
 def _first_lines(lines: DataFrame) -> DataFrame:
-    """The first line of each distinct set: ``doc_id``, ``line``, its number of shingles ``n`` and the ``leading`` ones, rare ones first.
+    """The first line of each distinct set: ``doc_id``, ``line``, and ``shingles`` in the order of their hashes.
 
-    Leading shingles only find candidates, so 32 bits of each are enough.
+    The shingles only find candidates here, so 32 bits of each are enough.
     """
-    ordered = F.expr(f"sort_array(transform(shingles, s -> {_rarity(lines)}))")
     return (
-        lines.select("doc_id", "line", F.size("shingles").alias("n"), F.sort_array("shingles").alias("whole"), ordered.alias("ordered"))
+        lines.select("doc_id", "line", F.sort_array("shingles").alias("whole"))
         .select(
-            F.struct("doc_id", "line").alias("id"), "n", F.xxhash64("whole").alias("k"), F.xxhash64(F.lit(1), "whole").alias("l"),
-            F.expr("transform(slice(ordered, 1, n - ceil(3 * n / 4) + 1), s -> int((s & 4294967295) - 2147483648))").alias("leading"),
+            F.struct("doc_id", "line").alias("id"), F.xxhash64("whole").alias("k"), F.xxhash64(F.lit(1), "whole").alias("l"),
+            F.expr("transform(whole, s -> int(shiftright(s, 32)))").alias("shingles"),
         )
-        .groupBy("k", "l").agg(F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("leading").alias("leading"))
-        .select("id.doc_id", "id.line", "n", "leading")
+        .groupBy("k", "l").agg(F.min("id").alias("id"), F.any_value("shingles").alias("shingles"))
+        .select("id.doc_id", "id.line", "shingles")
+    )
+
+
+def _leading(count: str) -> str:
+    """SQL for the first of ``count`` shingles: as many as a match must share one of."""
+    return f"{count} - ceil(3 * {count} / 4) + 1"
+
+
+def _frequency(sets: DataFrame) -> str:
+    """SQL for the frequency, from 0 to 15, of the shingle ``s``.
+
+    It only puts shingles in order, so any value gives the same matches.
+    Leading shingles are counted by hash class, and classes well above the
+    usual chance variation hold a frequent shingle.
+    """
+    leading = sets.select(F.explode(F.expr(f"slice(shingles, 1, int({_leading('size(shingles)')}))")).alias("s"))
+    counts = leading.groupBy(F.expr(f"s & {CLASSES - 1}").alias("class")).count()
+    usual = Window.partitionBy()  # a row per class
+    above = counts.withColumn("usual", F.sum("count").over(usual) / CLASSES).withColumn("excess", F.expr("(count - usual) / (3 * sqrt(usual) + 3)"))
+    packed = [0] * (CLASSES // 16)
+    for row in above.filter("excess > 1").select("class", F.expr("int(least(15, 1 + floor(log2(excess))))").alias("level")).collect():
+        packed[row["class"] // 16] |= row["level"] << 4 * (row["class"] % 16)
+    numbers = ",".join(str(p - 2**64 if p >= 2**63 else p) for p in packed)
+    return f"(shiftright(element_at(cast(split('{numbers}', ',') as array<bigint>), shiftright(s & {CLASSES - 1}, 4) + 1), 4 * (s & 15)) & 15)"
+
+
+def _with_leading(sets: DataFrame) -> DataFrame:
+    """``sets`` with their number of shingles ``n`` and the ``leading`` ones, rare ones first, in place of all."""
+    frequency = _frequency(sets)
+    first = f"slice(shingles, 1, int({_leading('size(shingles)')}))"
+    ordered = f"slice(sort_array(transform(shingles, s -> shiftleft(bigint({frequency}), 32) + s)), 1, int({_leading('size(shingles)')}))"
+    # Rare shingles are in the order of their hashes already.
+    return sets.select(
+        "doc_id", "line", F.size("shingles").alias("n"),
+        F.expr(f"if(exists({first}, s -> {frequency} > 0), transform({ordered}, s -> int(((s + 2147483648) & 4294967295) - 2147483648)), {first})").alias("leading"),
     )
 
 
@@ -91,10 +111,12 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     shingles, and only lines that do not match it with all earlier ones, so
     that a large group of similar lines costs one comparison for each.
 
-    The sets of all lines take more room than the texts, so they are made anew
-    where they are needed and only those of lines to compare are written.
+    The full hashes of all sets take more room than the texts, so they are
+    made anew for the lines to compare.
     """
-    first_lines = materialize(_first_lines(_with_shingles(_lines(docs))))
+    sets = materialize(_first_lines(_with_shingles(_lines(docs))))
+    first_lines = materialize(_with_leading(sets))
+    discard(sets)
     leading = (
         first_lines.select("doc_id", "line", "n", F.posexplode("leading").alias("at", "shingle"))
         .select("doc_id", "line", F.expr("shiftleft(bigint(n), 32) + at").alias("place"), "shingle")  # narrow rows: there are many
@@ -137,14 +159,14 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("lines_removed")
     keyed = docs.filter("doc_id is not null and text is not null")
     kept = kept_lines(keyed.select("doc_id", "text")).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("line").alias("_kept"))
-    rest = F.expr(rf"""filter(split(text, '\n'), (content, i) -> array_contains(_kept, i) or btrim(content, ' \t\r\u000b\u000c') = '')""")
-    text = F.when(F.col("doc_id").isNull() | F.col("text").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    lines = lambda column: F.regexp_count(column, F.lit(r"[^\n]*[^\x20\x09-\x0D][^\n]*"))
+    rest = F.expr(r"""filter(_all, (content, i) -> array_contains(_kept, i) or btrim(content, ' \t\r\u000b\u000c') = '')""")
+    text = F.when(F.col("_rest").isNull(), docs["text"]).otherwise(F.array_join("_rest", "\n"))
     return (
         docs.join(kept, docs["doc_id"] == kept["_id"], "left")
         .withColumn("_kept", F.coalesce("_kept", F.array().cast("array<int>")))
-        .withColumn("_rest", text)
-        .select(*[F.col("_rest").alias("text") if c == "text" else docs[c] for c in docs.columns], F.coalesce(lines("text") - lines("_rest"), F.lit(0)).alias("lines_removed"))
+        .withColumn("_all", F.when(docs["doc_id"].isNotNull(), F.split(docs["text"], "\n")))
+        .withColumn("_rest", rest)
+        .select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns], F.coalesce(F.size("_all") - F.size("_rest"), F.lit(0)).alias("lines_removed"))
     )
 
 
