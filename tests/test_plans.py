@@ -53,6 +53,31 @@ def test_no_single_partition_step_in_the_report(spark, data_root):
         assert "], [], [" not in line
 
 
+def test_revenue_rows_are_checked_without_sorting_them(spark, monkeypatch, out_dir):
+    """Sorting takes memory for all revenue rows of a task, also of one install."""
+    installs = spark.sql("select id install_pk, date'2022-01-01' install_date from range(50)")
+    rows = spark.sql("select 1L install_pk, date_add(date'2021-12-31', int(id)) date, 1D revenue, timestamp'2022-10-01' loaded_at from range(100)")
+    sources = type("Sources", (), {"installs": installs, "user_revenue": rows})
+    monkeypatch.setattr(quality, "load_sources", lambda *_: sources)
+    plans, write = [], quality.sinks.write_table
+
+    def write_table(df, *args, **kwargs):
+        plans.append(plan_text(df))
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "2"
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(quality.sinks, "write_table", write_table)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = quality.revenue_feed_validation(spark, "", out_dir=out_dir)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [r["reason"] for r in found.collect()] == ["before_install"]
+    assert spark.read.parquet(f"{out_dir}/revenue/part=clean").count() == 99
+    assert "Sort" not in plans[0] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_report_reads_revenue_once(spark, data_root):
     job = ForecastJob.from_dir(spark, f"{data_root}/sf0.001", both_fits=True)
     for revenue_rows in (job.mature_revenue, job.recent_revenue):
