@@ -69,11 +69,10 @@ def _frequency(sets: DataFrame) -> str:
     """SQL for the frequency, from 0 to 15, of the shingle ``s``.
 
     It only puts shingles in order, so any value gives the same matches.
-    Leading shingles are counted by hash class, and classes well above the
-    usual chance variation hold a frequent shingle.
+    Shingles are counted by hash class, and classes well above the usual
+    chance variation hold a frequent shingle.
     """
-    leading = sets.select(F.explode(F.expr(f"slice(shingles, 1, int({_leading('size(shingles)')}))")).alias("s"))
-    counts = leading.groupBy(F.expr(f"s & {CLASSES - 1}").alias("class")).count()
+    counts = sets.select(F.explode("shingles").alias("s")).groupBy(F.expr(f"s & {CLASSES - 1}").alias("class")).count()
     usual = Window.partitionBy()  # a row per class
     above = counts.withColumn("usual", F.sum("count").over(usual) / CLASSES).withColumn("excess", F.expr("(count - usual) / (3 * sqrt(usual) + 3)"))
     packed = [0] * (CLASSES // 16)
