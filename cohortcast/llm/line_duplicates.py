@@ -3,8 +3,9 @@
 A line is the set of its five-word shingles, and two lines match if their sets
 have a Jaccard similarity of at least 0.75.  Shingles are put in one order for
 all lines, rare ones first.  Two lines that match then share one of their first
-shingles, so only these are joined; the numbers of shingles and the places of
-the shared one rule out most of the rest before whole sets are compared.
+shingles, so only these are joined.  The numbers of shingles, the place of the
+shared one and the number of first shingles that both have rule out most of the
+rest, so that few whole sets are made and compared.
 
 All of it is made of built-in column functions.
 """
@@ -25,7 +26,8 @@ CLASSES = 262_144
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with words: ``doc_id``, ``line`` (from 0), ``content`` with single spaces between words."""
-    spaced = F.expr(r"if(text rlike r'[\t\x0B-\r]|  ', regexp_replace(text, r'[ \t\x0B-\r]+', ' '), text)")
+    other = " or ".join(rf"contains(text, '{space}')" for space in ("  ", r"\t", r"\u000b", r"\u000c", r"\r"))
+    spaced = F.expr(rf"if({other}, regexp_replace(text, r'[ \t\x0B-\r]+', ' '), text)")
     return (
         docs.withColumn("text", F.lower("text")).select("doc_id", F.posexplode(F.split(spaced, "\n")).alias("line", "content"))
         .withColumn("content", F.trim("content")).filter("content != ''")
@@ -44,19 +46,19 @@ def _with_shingles(lines: DataFrame) -> DataFrame:
     )
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """The first line of each distinct set: ``doc_id``, ``line``, and ``shingles`` in the order of their hashes.
+def _hashed(lines: DataFrame) -> DataFrame:
+    """``lines`` with two hashes of the content, ``k`` and ``l``, and its ``shingles`` in the order of their hashes.
 
     The shingles only find candidates here, so 32 bits of each are enough.
+    Lines of fewer than five words match nothing but copies and have none.
     """
-    return (
-        lines.select("doc_id", "line", F.sort_array("shingles").alias("whole"))
-        .select(
-            F.struct("doc_id", "line").alias("id"), F.xxhash64("whole").alias("k"), F.xxhash64(F.lit(1), "whole").alias("l"),
-            F.expr("transform(whole, s -> int(shiftright(s, 32)))").alias("shingles"),
-        )
-        .groupBy("k", "l").agg(F.min("id").alias("id"), F.any_value("shingles").alias("shingles"))
-        .select("id.doc_id", "id.line", "shingles")
+    following = ", ".join(f"words[i + {k}]" for k in range(1, SHINGLE_WORDS))
+    return lines.withColumn("words", F.split("content", " ")).select(
+        "doc_id", "line", F.xxhash64("content").alias("k"), F.xxhash64(F.lit(1), "content").alias("l"),
+        F.expr(
+            f"if(size(words) < {SHINGLE_WORDS}, cast(array() as array<int>), sort_array(array_distinct("
+            f"transform(slice(words, 1, size(words) - {SHINGLE_WORDS - 1}), (w, i) -> hash(w, {following})))))"
+        ).alias("shingles"),
     )
 
 
@@ -89,32 +91,47 @@ def _with_leading(sets: DataFrame) -> DataFrame:
     ordered = f"slice(sort_array(transform(shingles, s -> shiftleft(bigint({frequency}), 32) + s)), 1, int({_leading('size(shingles)')}))"
     # Rare shingles are in the order of their hashes already.
     return sets.select(
-        "doc_id", "line", F.size("shingles").alias("n"),
+        "doc_id", "line", "k", "l", F.size("shingles").alias("n"),
         F.expr(f"if(exists({first}, s -> {frequency} > 0), transform({ordered}, s -> int(((s + 2147483648) & 4294967295) - 2147483648)), {first})").alias("leading"),
     )
 
 
-def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs (``id``, ``other``) of lines whose whole sets match."""
-    sets = lines.select("id", "shingles", F.size("shingles").alias("n"))
-    others = lines.select(F.col("id").alias("other"), F.col("shingles").alias("theirs"), F.size("shingles").alias("m"))
-    return pairs.join(sets, "id").join(others, "other").filter(SHARED.format(shared="size(array_intersect(shingles, theirs))")).select("id", "other")
+def _similar(pairs: DataFrame, first_lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``id`` of each line whose whole set matches that of the ``other`` line in one of its ``pairs``.
+
+    Of two lines, the one whose leading shingles end first shares no more than
+    those that are leading in both, and all that follow its own.  What passes
+    this is compared by full hashes, made anew from the texts, since those of
+    all lines take more room than the texts.
+    """
+    one = first_lines.select(F.struct("doc_id", "line").alias("id"), "n", "leading")
+    two = first_lines.select(F.struct("doc_id", "line").alias("other"), F.col("n").alias("m"), F.col("leading").alias("theirs"))
+    most = "size(array_intersect(leading, theirs)) + greatest(n - size(leading), m - size(theirs))"
+    near = materialize(pairs.distinct().join(one, "id").join(two, "other").filter(SHARED.format(shared=most)).select("id", "other"))
+
+    compared = near.select("id").union(near.select("other")).distinct().select("id.doc_id", "id.line")
+    texts = docs.join(compared.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+    lines = _with_shingles(_lines(texts).join(compared, ["doc_id", "line"], "left_semi"))
+    lines = materialize(lines.select(F.struct("doc_id", "line").alias("id"), "shingles", F.size("shingles").alias("n")))
+    others = lines.select(F.col("id").alias("other"), F.col("shingles").alias("theirs"), F.col("n").alias("m"))
+    matching = near.join(lines, "id").join(others, "other").filter(SHARED.format(shared="size(array_intersect(shingles, theirs))"))
+    found = materialize(matching.select("id").distinct())
+    discard(near, lines)
+    return found
 
 
 def kept_lines(docs: DataFrame) -> DataFrame:
     """The lines that match no earlier line: ``doc_id`` and ``line``.
 
     ``docs`` has ``doc_id`` and ``text``.  Lines are in the order of the ids
-    and then of the text.  Equal sets are reduced to their first line.  The
+    and then of the text.  Copies are reduced to their first line.  The
     others are compared with the first line that shares one of their leading
     shingles, and only lines that do not match it with all earlier ones, so
     that a large group of similar lines costs one comparison for each.
-
-    The full hashes of all sets take more room than the texts, so they are
-    made anew for the lines to compare.
     """
-    sets = materialize(_first_lines(_with_shingles(_lines(docs))))
-    first_lines = materialize(_with_leading(sets))
+    sets = materialize(_hashed(_lines(docs)))
+    copies = _with_leading(sets).groupBy("k", "l").agg(F.min(F.struct("doc_id", "line", "n", "leading")).alias("first"))
+    first_lines = materialize(copies.select("first.*"))
     discard(sets)
     leading = (
         first_lines.select("doc_id", "line", "n", F.posexplode("leading").alias("at", "shingle"))
@@ -127,19 +144,15 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     )
     discard(repeated)
     firsts = shared.groupBy("shingle").agg(F.min("id").alias("first"), F.min_by(F.struct("n", "at"), F.struct("id", "at")).alias("_of"))
-    compared = shared.select("id.doc_id", "id.line").distinct()
-    lines = _with_shingles(_lines(docs).join(compared, ["doc_id", "line"], "left_semi"))
-    lines = materialize(lines.select(F.struct("doc_id", "line").alias("id"), "shingles"))
     reachable = f"{LENGTH_RATIO} and {SHARED.format(shared='least(n - at, m - there)')}"
 
     nearest = shared.join(firsts, "shingle").filter("id != first").withColumns({"m": F.col("_of.n"), "there": F.col("_of.at")}).filter(reachable)
-    matched = materialize(_similar(nearest.select("id", F.col("first").alias("other")).distinct(), lines).select("id").distinct())
+    matched = _similar(nearest.select("id", F.col("first").alias("other")), first_lines, docs)
     still = shared.filter("size > 2").join(matched, "id", "left_anti").join(firsts, "shingle").select("shingle", "id", "n", "at", "first")
     earlier = shared.select("shingle", F.col("id").alias("other"), F.col("n").alias("m"), F.col("at").alias("there"))
-    pairs = still.join(earlier, "shingle").filter(f"other < id and other != first and {reachable}").select("id", "other").distinct()
-    pairs = materialize(pairs)
-    also = materialize(_similar(pairs, lines).select("id"))
-    discard(shared, lines, pairs)
+    pairs = still.join(earlier, "shingle").filter(f"other < id and other != first and {reachable}").select("id", "other")
+    also = _similar(pairs, first_lines, docs)
+    discard(shared)
     repeats = matched.union(also).select("id.doc_id", "id.line").distinct()
     kept = materialize(first_lines.select("doc_id", "line").join(repeats, ["doc_id", "line"], "left_anti"))
     discard(first_lines, matched, also)
@@ -161,7 +174,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     rest = F.expr(r"""filter(_all, (content, i) -> array_contains(_kept, i) or btrim(content, ' \t\r\u000b\u000c') = '')""")
     text = F.when(F.col("_rest").isNull(), docs["text"]).otherwise(F.array_join("_rest", "\n"))
     return (
-        docs.join(kept, docs["doc_id"] == kept["_id"], "left")
+        docs.join(kept.hint("shuffle_hash"), docs["doc_id"] == kept["_id"], "left")
         .withColumn("_kept", F.coalesce("_kept", F.array().cast("array<int>")))
         .withColumn("_all", F.when(docs["doc_id"].isNotNull(), F.split(docs["text"], "\n")))
         .withColumn("_rest", rest)
