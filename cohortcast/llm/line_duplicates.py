@@ -22,6 +22,8 @@ SHINGLE_WORDS = 5
 LENGTH_RATIO, SHARED = "3 * greatest(n, m) <= 4 * least(n, m)", "7 * ({shared}) >= 3 * (n + m)"
 #: Shingles are counted by hash class to tell which ones are frequent.  16 classes, 4 bits each, share a number.
 CLASSES = 262_144
+#: So many classes are counted side by side in one row.
+COUNTERS = 8
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -34,16 +36,17 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _with_shingles(lines: DataFrame) -> DataFrame:
-    """``lines`` with their set of ``shingles`` in place of the content."""
-    following = ", ".join(f"words[i + {k}]" for k in range(1, SHINGLE_WORDS))
-    return (
-        lines.withColumn("words", F.split("content", " "))  # a single character needs no regular expression
-        .select("doc_id", "line", F.expr(
-            f"if(size(words) < {SHINGLE_WORDS}, array(xxhash64(words)),"
-            f" array_distinct(transform(slice(words, 1, size(words) - {SHINGLE_WORDS - 1}), (w, i) -> xxhash64(w, {following}))))"
-        ).alias("shingles"))
-    )
+def _shingled(lines: DataFrame, hash_function: str) -> DataFrame:
+    """``lines`` with the set of their ``shingles``, hashed by ``hash_function``, in place of the ``words``.
+
+    Lines of fewer than five words have none.
+    """
+    # Each word is hashed once, not once for each of its five shingles.
+    hashed = lines.withColumn("words", F.expr(f"transform(words, w -> {hash_function}(w))"))
+    following = ", ".join(f"get(words, i + {k})" for k in range(1, SHINGLE_WORDS))
+    starts = f"slice(words, 1, greatest(0, size(words) - {SHINGLE_WORDS - 1}))"
+    shingles = F.expr(f"array_distinct(transform({starts}, (w, i) -> {hash_function}(w, {following})))")
+    return hashed.withColumn("shingles", shingles).drop("words")
 
 
 def _hashed(lines: DataFrame) -> DataFrame:
@@ -52,14 +55,11 @@ def _hashed(lines: DataFrame) -> DataFrame:
     The shingles only find candidates here, so 32 bits of each are enough.
     Lines of fewer than five words match nothing but copies and have none.
     """
-    following = ", ".join(f"words[i + {k}]" for k in range(1, SHINGLE_WORDS))
-    return lines.withColumn("words", F.split("content", " ")).select(
+    words = lines.select(
         "doc_id", "line", F.xxhash64("content").alias("k"), F.xxhash64(F.lit(1), "content").alias("l"),
-        F.expr(
-            f"if(size(words) < {SHINGLE_WORDS}, cast(array() as array<int>), sort_array(array_distinct("
-            f"transform(slice(words, 1, size(words) - {SHINGLE_WORDS - 1}), (w, i) -> hash(w, {following})))))"
-        ).alias("shingles"),
+        F.split("content", " ").alias("words"),  # a single character needs no regular expression
     )
+    return _shingled(words, "hash").withColumn("shingles", F.sort_array("shingles"))
 
 
 def _leading(count: str) -> str:
@@ -74,25 +74,32 @@ def _frequency(sets: DataFrame) -> str:
     Shingles are counted by hash class, and classes well above the usual
     chance variation hold a frequent shingle.
     """
-    counts = sets.select(F.explode("shingles").alias("s")).groupBy(F.expr(f"s & {CLASSES - 1}").alias("class")).count()
+    rows = CLASSES // COUNTERS  # few enough for Spark's fast hash table
+    counters = [F.count_if(F.expr(f"s & {CLASSES - rows} = {rows * i}")).alias(f"n{i}") for i in range(COUNTERS)]
+    counts = (
+        sets.select(F.explode("shingles").alias("s")).groupBy(F.expr(f"s & {rows - 1}").alias("row")).agg(*counters)
+        .select("row", F.posexplode(F.array(*[f"n{i}" for i in range(COUNTERS)])).alias("i", "count"))
+        .select(F.expr(f"row + {rows} * i").alias("class"), "count")
+    )
     usual = Window.partitionBy()  # a row per class
     above = counts.withColumn("usual", F.sum("count").over(usual) / CLASSES).withColumn("excess", F.expr("(count - usual) / (3 * sqrt(usual) + 3)"))
     packed = [0] * (CLASSES // 16)
     for row in above.filter("excess > 1").select("class", F.expr("int(least(15, 1 + floor(log2(excess))))").alias("level")).collect():
         packed[row["class"] // 16] |= row["level"] << 4 * (row["class"] % 16)
     numbers = ",".join(str(p - 2**64 if p >= 2**63 else p) for p in packed)
-    return f"(shiftright(element_at(cast(split('{numbers}', ',') as array<bigint>), shiftright(s & {CLASSES - 1}, 4) + 1), 4 * (s & 15)) & 15)"
+    # A shift by 4 * s counts modulo 64, so the last 4 bits of the shingle choose the place in the number.
+    return f"(shiftright(get(cast(split('{numbers}', ',') as array<bigint>), shiftright(s & {CLASSES - 1}, 4)), shiftleft(s, 2)) & 15)"
 
 
 def _with_leading(sets: DataFrame) -> DataFrame:
-    """``sets`` with their number of shingles ``n`` and the ``leading`` ones, rare ones first, in place of all."""
-    frequency = _frequency(sets)
-    first = f"slice(shingles, 1, int({_leading('size(shingles)')}))"
-    ordered = f"slice(sort_array(transform(shingles, s -> shiftleft(bigint({frequency}), 32) + s)), 1, int({_leading('size(shingles)')}))"
-    # Rare shingles are in the order of their hashes already.
-    return sets.select(
-        "doc_id", "line", "k", "l", F.size("shingles").alias("n"),
-        F.expr(f"if(exists({first}, s -> {frequency} > 0), transform({ordered}, s -> int(((s + 2147483648) & 4294967295) - 2147483648)), {first})").alias("leading"),
+    """``sets`` with their number of shingles ``size`` and the ``leading`` ones, rare ones first, in place of all."""
+    frequency, count = _frequency(sets), f"int({_leading('size(shingles)')})"
+    # Rare shingles are in the order of their hashes already, and mostly there are enough of them near the start.
+    rare = F.expr(f"filter(slice(shingles, 1, 1 + 3 * {count} div 2), s -> {frequency} = 0)")
+    ordered = f"slice(sort_array(transform(shingles, s -> shiftleft(bigint({frequency}), 32) + s)), 1, {count})"
+    return sets.withColumn("rare", rare).select(
+        "doc_id", "line", "k", "l", F.size("shingles").alias("size"),
+        F.expr(f"if(size(rare) >= {count}, slice(rare, 1, {count}), transform({ordered}, s -> int(((s + 2147483648) & 4294967295) - 2147483648)))").alias("leading"),
     )
 
 
@@ -104,17 +111,23 @@ def _similar(pairs: DataFrame, first_lines: DataFrame, docs: DataFrame) -> DataF
     this is compared by full hashes, made anew from the texts, since those of
     all lines take more room than the texts.
     """
-    one = first_lines.select(F.struct("doc_id", "line").alias("id"), "n", "leading")
-    two = first_lines.select(F.struct("doc_id", "line").alias("other"), F.col("n").alias("m"), F.col("leading").alias("theirs"))
-    most = "size(array_intersect(leading, theirs)) + greatest(n - size(leading), m - size(theirs))"
-    near = materialize(pairs.distinct().join(one, "id").join(two, "other").filter(SHARED.format(shared=most)).select("id", "other"))
+    # All columns of both have new names, so that Spark sees the same table twice and shuffles it once.
+    one, two = (
+        first_lines.select(F.struct("doc_id", "line").alias(id), F.col("size").alias(size), F.col("leading").alias(leading))
+        for id, size, leading in [("id", "n", "ours"), ("other", "m", "theirs")]
+    )
+    most = "size(array_intersect(ours, theirs)) + greatest(n - size(ours), m - size(theirs))"
+    # The pairs are few: a hash table of them saves sorting all lines.
+    both = pairs.distinct().hint("shuffle_hash").join(one, "id").hint("shuffle_hash").join(two, "other")
+    near = materialize(both.filter(SHARED.format(shared=most)).select("id", "other"))
 
     compared = near.select("id").union(near.select("other")).distinct().select("id.doc_id", "id.line")
     texts = docs.join(compared.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
-    lines = _with_shingles(_lines(texts).join(compared, ["doc_id", "line"], "left_semi"))
+    lines = _lines(texts).join(compared.hint("shuffle_hash"), ["doc_id", "line"], "left_semi")
+    lines = _shingled(lines.select("doc_id", "line", F.split("content", " ").alias("words")), "xxhash64")
     lines = materialize(lines.select(F.struct("doc_id", "line").alias("id"), "shingles", F.size("shingles").alias("n")))
     others = lines.select(F.col("id").alias("other"), F.col("shingles").alias("theirs"), F.col("n").alias("m"))
-    matching = near.join(lines, "id").join(others, "other").filter(SHARED.format(shared="size(array_intersect(shingles, theirs))"))
+    matching = near.hint("shuffle_hash").join(lines, "id").join(others, "other").filter(SHARED.format(shared="size(array_intersect(shingles, theirs))"))
     found = materialize(matching.select("id").distinct())
     discard(near, lines)
     return found
@@ -130,12 +143,12 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     that a large group of similar lines costs one comparison for each.
     """
     sets = materialize(_hashed(_lines(docs)))
-    copies = _with_leading(sets).groupBy("k", "l").agg(F.min(F.struct("doc_id", "line", "n", "leading")).alias("first"))
+    copies = _with_leading(sets).groupBy("k", "l").agg(F.min(F.struct("doc_id", "line", "size", "leading")).alias("first"))
     first_lines = materialize(copies.select("first.*"))
     discard(sets)
     leading = (
-        first_lines.select("doc_id", "line", "n", F.posexplode("leading").alias("at", "shingle"))
-        .select("doc_id", "line", F.expr("shiftleft(bigint(n), 32) + at").alias("place"), "shingle")  # narrow rows: there are many
+        first_lines.select("doc_id", "line", "size", F.posexplode("leading").alias("at", "shingle"))
+        .select("doc_id", "line", F.expr("shiftleft(bigint(size), 32) + at").alias("place"), "shingle")  # narrow rows: there are many
     )
     repeated = materialize(leading.groupBy("shingle").agg(F.count("*").alias("size")).filter("size > 1"))
     shared = materialize(
@@ -146,9 +159,10 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     firsts = shared.groupBy("shingle").agg(F.min("id").alias("first"), F.min_by(F.struct("n", "at"), F.struct("id", "at")).alias("_of"))
     reachable = f"{LENGTH_RATIO} and {SHARED.format(shared='least(n - at, m - there)')}"
 
-    nearest = shared.join(firsts, "shingle").filter("id != first").withColumns({"m": F.col("_of.n"), "there": F.col("_of.at")}).filter(reachable)
+    nearest = shared.join(firsts.hint("shuffle_hash"), "shingle").filter("id != first").withColumns({"m": F.col("_of.n"), "there": F.col("_of.at")}).filter(reachable)
     matched = _similar(nearest.select("id", F.col("first").alias("other")), first_lines, docs)
-    still = shared.filter("size > 2").join(matched, "id", "left_anti").join(firsts, "shingle").select("shingle", "id", "n", "at", "first")
+    unmatched = shared.filter("size > 2").join(matched.hint("shuffle_hash"), "id", "left_anti")
+    still = unmatched.join(firsts.hint("shuffle_hash"), "shingle").select("shingle", "id", "n", "at", "first")
     earlier = shared.select("shingle", F.col("id").alias("other"), F.col("n").alias("m"), F.col("at").alias("there"))
     pairs = still.join(earlier, "shingle").filter(f"other < id and other != first and {reachable}").select("id", "other")
     also = _similar(pairs, first_lines, docs)
